@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from veilframe.functions.geometry import (clamp_polygon, clamped_pixel_box, clip_rects_to,
                                           expand_polygon, polygon_bounds, union_positions)
+from veilframe.functions.times import safe_ratio
 from veilframe.operators.frames import FRAME_KEY, with_frame_key
 
 
@@ -89,7 +90,7 @@ def masked_area_per_video(frames_with_masks: DataFrame) -> DataFrame:
                  F.sum("masked_positions").alias("masked_positions"),
                  F.sum("total_positions").alias("total_positions"),
                  F.sum((F.col("masked_positions") > 0).cast("long")).alias("frames_with_mask"))
-            .withColumn("masked_share", F.col("masked_positions") / F.col("total_positions"))
+            .withColumn("masked_share", safe_ratio("masked_positions", "total_positions"))
             .select("video_id", "frames", "masked_positions", "total_positions", "masked_share",
                     "frames_with_mask"))
 
@@ -118,3 +119,74 @@ def annotation_leaks(annotations_with_rects: DataFrame) -> DataFrame:
     return (a.withColumn("uncovered_positions", (F.col("area_positions") - covered).cast("long"))
             .withColumn("leaked", F.col("uncovered_positions") > 0)
             .drop("_clipped"))
+
+
+def video_box_masks(frame_images: DataFrame, box_detections: DataFrame,
+                    model_size: str = "medium") -> tuple[DataFrame, DataFrame]:
+    """(decoded video frames, their regions) for the solid box masks of one model size."""
+    from veilframe.operators.boxes import text_regions
+    regions = text_regions(box_detections.where(F.col("frame_index").isNotNull()), model_size)
+    frames = decoded_frames(frame_images, video_only=True)
+    return frames, regions_on_frames(regions, frames)
+
+
+def masked_area_for_videos(frame_images: DataFrame, box_detections: DataFrame) -> DataFrame:
+    """Per video: share of pixel positions covered by clamped, floored medium box masks."""
+    frames, on_frames = video_box_masks(frame_images, box_detections)
+    return masked_area_per_video(masked_positions_per_frame(frames, frame_mask_rects(on_frames)))
+
+
+def _annotations_on_frames(annotated_regions: DataFrame, frames: DataFrame) -> DataFrame:
+    a = with_frame_key(annotated_regions.select(
+        "annotation_id", "image_path", "frame_index", "text_kind", "is_sensitive", "polygon"))
+    f = frames.select(*FRAME_KEY, "frame_id", "width", "height")
+    return a.join(f, FRAME_KEY).drop("fk_index", "fk_still")
+
+
+def unmasked_annotation_audit(annotated_regions: DataFrame, frame_images: DataFrame,
+                              box_detections: DataFrame) -> DataFrame:
+    """Per annotation on a decoded frame: its area and how much of it no mask covers."""
+    frames, on_frames = video_box_masks(frame_images, box_detections)
+    rects = frame_mask_rects(on_frames)
+    ann = (_annotations_on_frames(annotated_regions, frames)
+           .withColumn("area", annotation_area())
+           .join(rects, "frame_id", "left"))
+    return annotation_leaks(ann).select(
+        "annotation_id", "image_path", "frame_index", "text_kind", "is_sensitive",
+        "area_positions", "uncovered_positions", "leaked")
+
+
+GROWTH_STEPS = (0.0, 2.0, 4.0, 8.0)
+
+
+def expansion_leak_tradeoff(annotated_regions: DataFrame, frame_images: DataFrame,
+                            box_detections: DataFrame,
+                            growth_steps: tuple[float, ...] = GROWTH_STEPS) -> DataFrame:
+    """Per growth setting: sensitive annotations, leaked ones, and masked positions.
+
+    Every region is expanded once per setting (a fixed, small fan-out), so one job
+    evaluates all settings with the same joins.
+    """
+    for p in growth_steps:
+        check_growth(p, 0.0)
+    frames, on_frames = video_box_masks(frame_images, box_detections)
+    steps = F.array(*[F.lit(float(p)) for p in growth_steps])
+    grown = on_frames.withColumn("expand_pixels", F.explode(steps))
+    rects = (grown.select("frame_id", "expand_pixels",
+                          box_mask_rects(grown, pixels=F.col("expand_pixels"), ratio=F.lit(0.0)).alias("rect"))
+             .groupBy("frame_id", "expand_pixels").agg(F.collect_list("rect").alias("rects")))
+    masked = (rects.select("expand_pixels", union_positions("rects").alias("masked"))
+              .groupBy("expand_pixels").agg(F.sum("masked").cast("long").alias("masked_positions")))
+    ann = (_annotations_on_frames(annotated_regions.where(F.col("is_sensitive")), frames)
+           .withColumn("area", annotation_area())
+           .withColumn("expand_pixels", F.explode(steps))
+           .join(rects, ["frame_id", "expand_pixels"], "left"))
+    leaks = (annotation_leaks(ann).groupBy("expand_pixels")
+             .agg(F.count(F.lit(1)).alias("annotations"),
+                  F.sum(F.col("leaked").cast("long")).alias("leaked")))
+    settings = frames.sparkSession.createDataFrame([(float(p),) for p in growth_steps], "expand_pixels double")
+    return (settings.join(leaks, "expand_pixels", "left").join(masked, "expand_pixels", "left")
+            .select("expand_pixels",
+                    F.coalesce("annotations", F.lit(0)).cast("long").alias("annotations"),
+                    F.coalesce("leaked", F.lit(0)).cast("long").alias("leaked"),
+                    F.coalesce("masked_positions", F.lit(0)).cast("long").alias("masked_positions")))

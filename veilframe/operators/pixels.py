@@ -104,6 +104,23 @@ def convert_frame_layout(frame_images: DataFrame) -> DataFrame:
                          new_mode.alias("mode"), swapped.alias("pixels"))
 
 
+def frame_array(buf: bytes, width: int, height: int, mode: str) -> np.ndarray:
+    """A read-only ``height x width x channels`` uint8 view of a packed frame buffer."""
+    return np.frombuffer(buf, dtype=np.uint8).reshape(height, width, MODE_CHANNELS[mode])
+
+
+def ink_extent(a: np.ndarray, mode: str):
+    """((x_min, y_min, x_max, y_max), ink pixel count) of pixels whose colour samples all
+    equal the ink level (alpha ignored), or ``None`` when the frame has no ink."""
+    ink = (a[:, :, :COLOUR_SAMPLES[mode]] == INK_VALUE).all(axis=2)
+    n = int(ink.sum())
+    if n == 0:
+        return None
+    ys = np.flatnonzero(ink.any(axis=1))
+    xs = np.flatnonzero(ink.any(axis=0))
+    return (int(xs[0]), int(ys[0]), int(xs[-1]), int(ys[-1])), n
+
+
 INK_SCHEMA = T.StructType([
     T.StructField("frame_id", T.LongType()), T.StructField("image_path", T.StringType()),
     T.StructField("frame_index", T.LongType()), T.StructField("x_min", T.IntegerType()),
@@ -123,18 +140,13 @@ def _ink_bounds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cols = batch.to_pydict()
         for i in range(batch.num_rows):
             w, h, mode = cols["width"][i], cols["height"][i], cols["mode"][i]
-            c = MODE_CHANNELS[mode]
-            a = np.frombuffer(cols["pixels"][i], dtype=np.uint8).reshape(h, w, c)
-            ink = (a[:, :, :COLOUR_SAMPLES[mode]] == INK_VALUE).all(axis=2)
-            n = int(ink.sum())
-            if n == 0:
+            found = ink_extent(frame_array(cols["pixels"][i], w, h, mode), mode)
+            if found is None:
                 continue
-            ys = np.flatnonzero(ink.any(axis=1))
-            xs = np.flatnonzero(ink.any(axis=0))
+            (x0, y0, x1, y1), n = found
             for k, v in (("frame_id", cols["frame_id"][i]), ("image_path", cols["image_path"][i]),
-                         ("frame_index", cols["frame_index"][i]), ("x_min", int(xs[0])),
-                         ("y_min", int(ys[0])), ("x_max", int(xs[-1])), ("y_max", int(ys[-1])),
-                         ("ink_pixels", n)):
+                         ("frame_index", cols["frame_index"][i]), ("x_min", x0),
+                         ("y_min", y0), ("x_max", x1), ("y_max", y1), ("ink_pixels", n)):
                 out[k].append(v)
         yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veilframe.functions.geometry import polygon_bounds
+from veilframe.functions.times import safe_ratio
 from veilframe.operators.boxes import VALID, box_regions, check_box_results, distinct_box_results
 from veilframe.operators.frames import FRAME_KEY, with_frame_key
 from veilframe.operators.reports import normalized_kind
@@ -71,7 +72,7 @@ def detection_recall_by_kind(annotated_regions: DataFrame, box_detections: DataF
     found = F.coalesce(F.col("matched"), F.lit(False))
     return (ann.groupBy("model_size", "kind")
             .agg(F.count(F.lit(1)).alias("annotations"), F.sum(found.cast("long")).alias("found"))
-            .withColumn("recall", F.col("found") / F.col("annotations")))
+            .withColumn("recall", safe_ratio("found", "annotations")))
 
 
 def threshold_sweep(annotated_regions: DataFrame, box_detections: DataFrame,
@@ -96,7 +97,7 @@ def threshold_sweep(annotated_regions: DataFrame, box_detections: DataFrame,
                     F.coalesce("kept_boxes", F.lit(0)).cast("long").alias("kept_boxes"),
                     F.coalesce("annotations", F.lit(0)).cast("long").alias("annotations"),
                     F.coalesce("found", F.lit(0)).cast("long").alias("found"))
-            .withColumn("recall", F.col("found") / F.col("annotations")))
+            .withColumn("recall", safe_ratio("found", "annotations")))
 
 
 def detector_size_agreement(box_detections: DataFrame, small: str = "small",

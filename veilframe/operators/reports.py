@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from veilframe.functions.geometry import rect_area
+from veilframe.functions.times import delay_seconds, safe_ratio, utc_day, utc_hour
 from veilframe.operators.boxes import (VALID, box_regions, check_box_results,
                                        distinct_box_results, text_regions)
 from veilframe.operators.frames import region_counts_per_frame, site_of, video_frames
@@ -22,11 +23,6 @@ def _count():
     return F.count(F.lit(1))
 
 
-def delay_seconds(received="received_at", emitted="emitted_at") -> F.Column:
-    """Fractional seconds between two timestamps."""
-    return (F.unix_micros(F.col(received)) - F.unix_micros(F.col(emitted))) / F.lit(1_000_000.0)
-
-
 def normalized_kind(col: str = "text_kind") -> F.Column:
     """Kind label without surrounding white space, lower case; null becomes 'unknown'."""
     trimmed = F.regexp_replace(F.col(col), r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
@@ -103,7 +99,7 @@ def late_results_by_hour(box_detections: DataFrame, late_after_seconds: float =
     results = distinct_box_results(
         box_detections, columns=["result_id", "model_size", "emitted_at", "received_at"])
     delay = delay_seconds()
-    return (results.select(F.date_trunc("hour", "emitted_at").alias("hour"), "model_size",
+    return (results.select(utc_hour("emitted_at").alias("hour"), "model_size",
                            delay.alias("delay"))
             .groupBy("hour", "model_size")
             .agg(_count().alias("results"),
@@ -249,7 +245,7 @@ def site_daily_load(frame_images: DataFrame, box_detections: DataFrame) -> DataF
               .dropDuplicates(["frame_id"]))
     regions = region_counts_per_frame(text_regions(box_detections, "medium"))
     joined = frames.join(regions, ["image_path", "frame_index"], "left")
-    return (joined.select(site_of("image_path").alias("site"), F.to_date("decoded_at").alias("day"),
+    return (joined.select(site_of("image_path").alias("site"), utc_day("decoded_at").alias("day"),
                           "video_id", "regions")
             .groupBy("site", "day")
             .agg(F.countDistinct("video_id").alias("videos"), _count().alias("frames"),
@@ -273,7 +269,7 @@ def annotation_kind_census(annotated_regions: DataFrame) -> DataFrame:
 def annotator_throughput(annotated_regions: DataFrame) -> DataFrame:
     """Per annotator and UTC day: annotations, frames, short outlines and unknown kinds."""
     return (annotated_regions
-            .groupBy("annotator", F.to_date("annotated_at").alias("day"))
+            .groupBy("annotator", utc_day("annotated_at").alias("day"))
             .agg(_count().alias("annotations"),
                  F.countDistinct("image_path", "frame_index").alias("frames"),
                  F.sum((F.size("polygon") < 3).cast("long")).alias("short_polygons"),

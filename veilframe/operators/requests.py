@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from veilframe.functions.times import utc_day
 from veilframe.functions.paths import (DEFAULT_ROOT, default_run_id, prediction_jsonl_path,
                                        redacted_video_path)
 
@@ -54,7 +55,7 @@ def accepted_requests(redaction_requests: DataFrame, video_sources: DataFrame) -
 def daily_request_outcomes(redaction_requests: DataFrame, video_sources: DataFrame) -> DataFrame:
     """Per UTC request day and outcome: requests and distinct videos."""
     served = serve_redaction_requests(redaction_requests, video_sources)
-    days = redaction_requests.select("request_id", F.to_date("requested_at").alias("day"))
+    days = redaction_requests.select("request_id", utc_day("requested_at").alias("day"))
     return (served.join(days, "request_id")
             .select("day", F.coalesce("reason", F.lit("accepted")).alias("outcome"), "video_id")
             .groupBy("day", "outcome")

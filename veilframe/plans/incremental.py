@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from veilframe.functions.times import utc_day
 from veilframe.operators.boxes import (VALID, box_regions, check_box_results,
                                        distinct_box_results)
 from veilframe.operators.frames import region_counts_per_frame
@@ -21,7 +22,7 @@ KEY = ["image_path", "fk_index", "fk_still", "model_size"]
 
 def batch_days(df: DataFrame, ts: str) -> list:
     """The UTC days present in ``ts``, in order (a short driver-side list of dates)."""
-    return [r[0] for r in df.select(F.to_date(ts).alias("d")).distinct().orderBy("d").collect()]
+    return [r[0] for r in df.select(utc_day(ts).alias("d")).distinct().orderBy("d").collect()]
 
 
 # --- registry -----------------------------------------------------------------------
@@ -43,7 +44,7 @@ def latest_video_registry_merged(spark: SparkSession, video_sources: DataFrame,
     """Build the registry by merging registrations day by day."""
     table = SnapshotTable(spark, base)
     for day in batch_days(video_sources, "registered_at"):
-        merge_registry(table, video_sources.where(F.to_date("registered_at") == F.lit(day)))
+        merge_registry(table, video_sources.where(utc_day("registered_at") == F.lit(day)))
     return table.read("registry")
 
 
@@ -87,7 +88,7 @@ def upsert_frame_regions(spark: SparkSession, box_detections: DataFrame, base: s
     """Region table after merging the results of each UTC arrival day in order."""
     table = SnapshotTable(spark, base)
     for day in batch_days(box_detections, "received_at"):
-        merge_frame_regions(table, box_detections.where(F.to_date("received_at") == F.lit(day)))
+        merge_frame_regions(table, box_detections.where(utc_day("received_at") == F.lit(day)))
     return table.read("regions")
 
 
@@ -128,5 +129,5 @@ def incremental_video_counts(spark: SparkSession, frame_images: DataFrame, box_d
     video_rows = frame_images.where(F.col("video_id").isNotNull()).select(
         "frame_id", "video_id", "image_path", "frame_index", "decoded_at")
     for day in batch_days(video_rows, "decoded_at"):
-        merge_video_counts(table, video_rows.where(F.to_date("decoded_at") == F.lit(day)), region_counts)
+        merge_video_counts(table, video_rows.where(utc_day("decoded_at") == F.lit(day)), region_counts)
     return table.read("counts")

@@ -40,6 +40,12 @@ def build_session(master: str | None = None, app_name: str = "veilframe",
     return builder.getOrCreate()
 
 
+def configured_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The checkpoint folder named by the cluster (``spark.checkpoint.dir``) or set on the context."""
+    return (spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+            or spark.sparkContext.getCheckpointDir())
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
@@ -47,14 +53,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     lineage or stage intermediate tables write only below this folder, never to a
     machine-local temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = configured_checkpoint_dir(spark)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage before running "
             "jobs that stage intermediate tables")
-    spark.sparkContext.setCheckpointDir(root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -64,12 +69,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
-    """Set the checkpoint dir to ``default`` only when the session has none (tests)."""
-    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """Use the session's checkpoint folder; set ``default`` only when it has none (tests)."""
+    current = configured_checkpoint_dir(spark)
     if current:
-        spark.sparkContext.setCheckpointDir(current)
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(current)
         return current
     os.makedirs(default, exist_ok=True)
-    spark.conf.set("spark.checkpoint.dir", default)
     spark.sparkContext.setCheckpointDir(default)
-    return default
+    return spark.sparkContext.getCheckpointDir() or default

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilframe.operators.boxes import RAW_BOX_COLUMNS, VALID, box_check, box_regions
-from veilframe.operators.reports import delay_seconds
+from veilframe.functions.times import delay_seconds
 
 STREAM_COLUMNS = RAW_BOX_COLUMNS + ["emitted_at", "received_at"]
 
