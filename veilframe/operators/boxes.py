@@ -144,3 +144,60 @@ def class_census(box_detections: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("boxes"), F.avg("confidence").alias("mean_confidence"))
             .select("model_size", "class_id", (F.col("class_id") == 0).alias("is_text"),
                     "boxes", "mean_confidence"))
+
+
+# --- reference SQL (DuckDB dialect) over the stored tables, used to test the jobs ---
+
+# Common table expressions: distinct results, first failing check, and text boxes.
+BOX_CTES = """
+box_results AS (
+  SELECT DISTINCT ON (result_id) result_id, image_path, frame_index, model_size, xyxy,
+         confidence, class_id, emitted_at, received_at
+  FROM box_detections ORDER BY result_id
+),
+box_checked AS (
+  SELECT *, CASE
+    WHEN xyxy IS NULL OR confidence IS NULL OR class_id IS NULL THEN 'null_field'
+    WHEN len(xyxy) <> len(confidence) OR len(xyxy) <> len(class_id) THEN 'length_mismatch'
+    WHEN len(list_filter(range(len(xyxy)), lambda i: coalesce(class_id[i + 1] = 0, false)
+         AND (xyxy[i + 1] IS NULL OR len(xyxy[i + 1]) <> 4
+              OR coalesce(list_bool_or(list_transform(xyxy[i + 1], lambda v: v IS NULL)), false)))) > 0
+      THEN 'bad_box'
+    WHEN len(list_filter(range(len(xyxy)), lambda i: coalesce(class_id[i + 1] = 0, false)
+         AND coalesce(list_bool_or(list_transform(xyxy[i + 1], lambda v: isnan(v) OR isinf(v))), false))) > 0
+      THEN 'non_finite'
+    WHEN len(list_filter(range(len(xyxy)), lambda i: coalesce(class_id[i + 1] = 0, false)
+         AND (xyxy[i + 1][3] < xyxy[i + 1][1] OR xyxy[i + 1][4] < xyxy[i + 1][2]))) > 0
+      THEN 'inverted_box'
+    ELSE 'valid' END AS reason
+  FROM box_results
+),
+box_positions AS (
+  SELECT *, unnest(range(len(xyxy))) AS i FROM box_checked WHERE reason = 'valid'
+),
+box_regions AS (
+  SELECT result_id, CAST(i AS INTEGER) AS detection_index, image_path, frame_index, model_size,
+         confidence[i + 1] AS confidence,
+         xyxy[i + 1][1] AS x_min, xyxy[i + 1][2] AS y_min, xyxy[i + 1][3] AS x_max, xyxy[i + 1][4] AS y_max,
+         [{'x': xyxy[i + 1][1], 'y': xyxy[i + 1][2]}, {'x': xyxy[i + 1][3], 'y': xyxy[i + 1][2]},
+          {'x': xyxy[i + 1][3], 'y': xyxy[i + 1][4]}, {'x': xyxy[i + 1][1], 'y': xyxy[i + 1][4]}] AS polygon,
+         'rfdetr-' || model_size AS source, 'rfdetr_text_baseline' AS detector
+  FROM box_positions WHERE class_id[i + 1] = 0
+),
+medium_regions AS (SELECT * FROM box_regions WHERE model_size = 'medium')
+"""
+
+INGEST_BOX_RESULTS_SQL = f"WITH {BOX_CTES} SELECT * FROM box_regions"
+
+BOX_VALIDATION_REPORT_SQL = f"""WITH {BOX_CTES}
+SELECT model_size, reason, count(*) AS results FROM box_checked GROUP BY model_size, reason"""
+
+CLASS_CENSUS_SQL = f"""WITH {BOX_CTES},
+counted AS (
+  SELECT model_size, unnest(class_id) AS class_id, unnest(confidence) AS confidence
+  FROM box_results
+  WHERE xyxy IS NOT NULL AND confidence IS NOT NULL AND class_id IS NOT NULL
+    AND len(xyxy) = len(confidence) AND len(xyxy) = len(class_id)
+)
+SELECT model_size, class_id, class_id = 0 AS is_text, count(*) AS boxes, avg(confidence) AS mean_confidence
+FROM counted GROUP BY model_size, class_id"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from veilframe.functions.geometry import rect_area
 from veilframe.functions.times import delay_seconds, safe_ratio, utc_day, utc_hour
-from veilframe.operators.boxes import (VALID, box_regions, check_box_results,
+from veilframe.operators.boxes import (BOX_CTES, VALID, box_regions, check_box_results,
                                        distinct_box_results, text_regions)
 from veilframe.operators.frames import region_counts_per_frame, site_of, video_frames
 from veilframe.sources.video import fps_fell_back, probe_videos, resolved_fps
@@ -309,3 +309,169 @@ def distinct_text_frames_per_site(box_detections: DataFrame, rsd: float = 0.01)
     frame_hash = F.xxhash64("image_path", "frame_index")
     return (with_text.select(site_of("image_path").alias("site"), frame_hash.alias("h"))
             .groupBy("site").agg(F.approx_count_distinct("h", rsd).alias("text_frames")))
+
+
+# --- reference SQL (DuckDB dialect) over the stored tables, used to test the jobs ---
+
+# Shared: UTC day and hour of an instant, without relying on the session time zone.
+_DAY = "(DATE '1970-01-01' + CAST(floor(epoch({ts}) / 86400) AS INTEGER))"
+_HOUR = "to_timestamp(floor(epoch({ts}) / 3600) * 3600)"
+_SITE = ("CASE WHEN strpos({p}, 'footage/') > 0 THEN "
+         "split_part(substr({p}, strpos({p}, 'footage/') + 8), '/', 1) END")
+_FPS = ("CASE WHEN container_fps IS NOT NULL AND NOT isnan(container_fps) AND NOT isinf(container_fps) "
+        "AND container_fps > 0 THEN container_fps ELSE 30.0 END")
+_VIDEO_FRAMES = """video_frames AS (
+  SELECT DISTINCT video_id, image_path, frame_index FROM frame_images WHERE video_id IS NOT NULL
+)"""
+_KIND = "coalesce(lower(regexp_replace(text_kind, '^\\s+|\\s+$', '', 'g')), 'unknown')"
+
+DECODED_FRAME_SEQUENCES_SQL = f"""WITH {_VIDEO_FRAMES},
+seq AS (
+  SELECT video_id, min(image_path) AS image_path, count(DISTINCT frame_index) AS frames,
+         min(frame_index) AS first_index, max(frame_index) AS last_index
+  FROM video_frames GROUP BY video_id
+),
+after AS (
+  SELECT s.video_id, count(DISTINCT b.frame_index) AS n
+  FROM seq s JOIN box_detections b ON b.image_path = s.image_path AND b.frame_index > s.last_index
+  GROUP BY s.video_id
+)
+SELECT s.video_id, s.image_path, s.frames, s.first_index, s.last_index,
+       s.last_index - s.first_index + 1 - s.frames AS missing_inside,
+       coalesce(a.n, 0) AS results_after_last, coalesce(a.n, 0) > 0 AS cut_short
+FROM seq s LEFT JOIN after a USING (video_id)"""
+
+FRAMES_WITHOUT_TEXT_SQL = f"""WITH {BOX_CTES}, {_VIDEO_FRAMES},
+res AS (SELECT image_path, frame_index, count(*) AS n FROM box_results WHERE model_size = 'medium'
+        GROUP BY ALL),
+reg AS (SELECT image_path, frame_index, count(*) AS n FROM medium_regions GROUP BY ALL)
+SELECT f.video_id, count(*) AS frames, count(*) FILTER (WHERE res.n IS NULL) AS frames_no_result,
+       count(*) FILTER (WHERE reg.n IS NULL) AS frames_no_text, CAST(coalesce(sum(reg.n), 0) AS BIGINT) AS text_regions
+FROM video_frames f LEFT JOIN res USING (image_path, frame_index) LEFT JOIN reg USING (image_path, frame_index)
+GROUP BY f.video_id"""
+
+BORDER_REGIONS_REPORT_SQL = f"""WITH {BOX_CTES},
+frames AS (SELECT DISTINCT ON (frame_id) * FROM frame_images WHERE frame_index IS NOT NULL ORDER BY frame_id)
+SELECT f.video_id, count(*) AS regions,
+       count(*) FILTER (WHERE r.x_min < 0 OR r.y_min < 0 OR r.x_max > f.width - 1 OR r.y_max > f.height - 1)
+         AS partly_outside,
+       count(*) FILTER (WHERE r.x_max < 0 OR r.y_max < 0 OR r.x_min > f.width - 1 OR r.y_min > f.height - 1)
+         AS wholly_outside
+FROM medium_regions r JOIN frames f USING (image_path, frame_index) GROUP BY f.video_id"""
+
+REDELIVERED_RESULTS_SQL = """
+SELECT result_id, count(*) AS copies, any_value(image_path) AS image_path,
+       any_value(frame_index) AS frame_index, any_value(model_size) AS model_size
+FROM box_detections GROUP BY result_id HAVING count(*) > 1"""
+
+LATE_RESULTS_BY_HOUR_SQL = f"""WITH {BOX_CTES},
+d AS (SELECT {_HOUR.format(ts='emitted_at')} AS hour, model_size,
+             (epoch_us(received_at) - epoch_us(emitted_at)) / 1e6 AS delay FROM box_results)
+SELECT hour, model_size, count(*) AS results, count(*) FILTER (WHERE delay > 600) AS late_results,
+       max(delay) AS max_delay_seconds
+FROM d GROUP BY hour, model_size"""
+
+ORPHAN_DETECTIONS_SQL = """WITH orphans AS (
+  SELECT b.image_path, b.frame_index, b.result_id FROM box_detections b
+  WHERE b.frame_index IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM frame_images f WHERE f.image_path = b.image_path AND f.frame_index = b.frame_index)
+)
+SELECT image_path, count(DISTINCT frame_index) AS orphan_frames, min(frame_index) AS first_orphan,
+       count(DISTINCT result_id) AS results
+FROM orphans GROUP BY image_path"""
+
+REGIONS_PER_FRAME_HISTOGRAM_SQL = f"""WITH {BOX_CTES},
+per_frame AS (
+  SELECT model_size, image_path, frame_index,
+         CAST(sum(len(list_filter(class_id, lambda c: c = 0))) AS BIGINT) AS regions
+  FROM box_checked WHERE reason = 'valid' GROUP BY model_size, image_path, frame_index
+)
+SELECT model_size, regions, count(*) AS frames FROM per_frame GROUP BY model_size, regions"""
+
+REGION_AREA_HISTOGRAM_SQL = f"""WITH {BOX_CTES},
+a AS (SELECT model_size, (x_max - x_min) * (y_max - y_min) AS area FROM box_regions),
+g AS (SELECT *, floor(log2(area)) AS guess FROM a WHERE area > 0),
+b AS (
+  SELECT model_size, area, CAST(CASE WHEN pow(2.0, guess + 1) <= area THEN guess + 1
+                                WHEN pow(2.0, guess) > area THEN guess - 1 ELSE guess END AS INTEGER) AS bucket
+  FROM g
+  UNION ALL SELECT model_size, area, -1 FROM a WHERE area = 0
+)
+SELECT model_size, bucket, count(*) AS boxes, min(area) AS min_area, max(area) AS max_area
+FROM b GROUP BY model_size, bucket"""
+
+LATEST_VIDEO_REGISTRY_SQL = """
+SELECT path, arg_max(video_id, (registered_at, video_id)) AS video_id,
+       arg_max(container_fps, (registered_at, video_id)) AS container_fps,
+       arg_max(width, (registered_at, video_id)) AS width,
+       arg_max(height, (registered_at, video_id)) AS height,
+       arg_max(codec, (registered_at, video_id)) AS codec,
+       arg_max(byte_size, (registered_at, video_id)) AS byte_size,
+       max(registered_at) AS registered_at, count(*) AS registrations,
+       min(registered_at) AS first_registered_at
+FROM video_sources GROUP BY path"""
+
+CONTAINER_SIZE_MISMATCH_SQL = """WITH sizes AS (
+  SELECT DISTINCT video_id, width AS dw, height AS dh FROM frame_images WHERE video_id IS NOT NULL
+)
+SELECT v.video_id, v.width AS container_width, v.height AS container_height,
+       min(s.dw) AS decoded_width, min(s.dh) AS decoded_height, count(*) AS sizes
+FROM video_sources v JOIN sizes s USING (video_id)
+GROUP BY v.video_id, v.width, v.height
+HAVING bool_or(s.dw IS DISTINCT FROM v.width OR s.dh IS DISTINCT FROM v.height)"""
+
+UNDECODED_VIDEOS_SQL = """WITH decoded AS (SELECT DISTINCT video_id FROM frame_images WHERE video_id IS NOT NULL)
+SELECT v.video_id, v.path, v.registered_at,
+       EXISTS (SELECT 1 FROM video_sources o JOIN decoded d ON d.video_id = o.video_id
+               WHERE o.path = v.path AND o.video_id <> v.video_id) AS same_path_decoded,
+       (SELECT count(*) FROM redaction_requests r WHERE r.video_id = v.video_id) AS requests
+FROM video_sources v WHERE v.video_id NOT IN (SELECT video_id FROM decoded)"""
+
+VIDEO_DURATIONS_SQL = f"""WITH f AS (
+  SELECT video_id, count(DISTINCT frame_index) AS frames FROM frame_images
+  WHERE video_id IS NOT NULL GROUP BY video_id
+)
+SELECT v.video_id, f.frames, {_FPS} AS fps, NOT (container_fps IS NOT NULL AND NOT isnan(container_fps)
+       AND NOT isinf(container_fps) AND container_fps > 0) AS fps_fallback, f.frames / ({_FPS}) AS seconds
+FROM video_sources v JOIN f USING (video_id)"""
+
+TOP_TEXT_VIDEOS_SQL = f"""WITH {BOX_CTES}, {_VIDEO_FRAMES},
+reg AS (SELECT image_path, frame_index, count(*) AS n FROM medium_regions GROUP BY ALL),
+pv AS (
+  SELECT f.video_id, min(f.image_path) AS path, count(DISTINCT f.frame_index) AS frames,
+         CAST(coalesce(sum(reg.n), 0) AS BIGINT) AS text_regions
+  FROM video_frames f LEFT JOIN reg USING (image_path, frame_index) GROUP BY f.video_id
+)
+SELECT CAST(row_number() OVER (ORDER BY text_regions / frames DESC, video_id) AS INTEGER) AS rank,
+       video_id, path, frames, text_regions, text_regions / frames AS density
+FROM pv ORDER BY rank LIMIT 20"""
+
+TEXT_REGIONS_PER_SECOND_SQL = f"""WITH {BOX_CTES}, {_VIDEO_FRAMES},
+reg AS (SELECT image_path, frame_index, count(*) AS n FROM medium_regions GROUP BY ALL),
+pf AS (
+  SELECT f.video_id, CAST(floor(f.frame_index / ({_FPS})) AS BIGINT) AS second, coalesce(reg.n, 0) AS n
+  FROM video_frames f JOIN video_sources v USING (video_id) LEFT JOIN reg USING (image_path, frame_index)
+)
+SELECT video_id, second, count(*) AS frames, CAST(sum(n) AS BIGINT) AS text_regions,
+       count(*) FILTER (WHERE n > 0) AS frames_with_text
+FROM pf GROUP BY video_id, second"""
+
+SITE_DAILY_LOAD_SQL = f"""WITH {BOX_CTES},
+frames AS (SELECT DISTINCT ON (frame_id) * FROM frame_images WHERE video_id IS NOT NULL ORDER BY frame_id),
+reg AS (SELECT image_path, frame_index, count(*) AS n FROM medium_regions GROUP BY ALL)
+SELECT {_SITE.format(p='f.image_path')} AS site, {_DAY.format(ts='f.decoded_at')} AS day,
+       count(DISTINCT f.video_id) AS videos, count(*) AS frames, CAST(coalesce(sum(reg.n), 0) AS BIGINT) AS text_regions
+FROM frames f LEFT JOIN reg USING (image_path, frame_index) GROUP BY ALL"""
+
+ANNOTATION_KIND_CENSUS_SQL = f"""
+SELECT {_KIND} AS kind, count(*) AS annotations, count(*) FILTER (WHERE is_sensitive) AS sensitive,
+       count(DISTINCT (image_path, frame_index)) AS frames, count(DISTINCT annotator) AS annotators,
+       count(*) FILTER (WHERE len(polygon) < 3) AS short_polygons
+FROM annotated_regions GROUP BY ALL"""
+
+ANNOTATOR_THROUGHPUT_SQL = f"""
+SELECT annotator, {_DAY.format(ts='annotated_at')} AS day, count(*) AS annotations,
+       count(DISTINCT (image_path, frame_index)) AS frames,
+       count(*) FILTER (WHERE len(polygon) < 3) AS short_polygons,
+       count(*) FILTER (WHERE text_kind IS NULL) AS unknown_kind
+FROM annotated_regions GROUP BY ALL"""
