@@ -190,3 +190,110 @@ def expansion_leak_tradeoff(annotated_regions: DataFrame, frame_images: DataFram
                     F.coalesce("annotations", F.lit(0)).cast("long").alias("annotations"),
                     F.coalesce("leaked", F.lit(0)).cast("long").alias("leaked"),
                     F.coalesce("masked_positions", F.lit(0)).cast("long").alias("masked_positions")))
+
+
+# --- reference SQL (DuckDB dialect) over the stored tables, used to test the jobs ---
+
+def _with_boxes(body: str) -> str:
+    from veilframe.operators.boxes import BOX_CTES
+    return f"WITH {BOX_CTES}, {body}"
+
+
+# Decoded frames (one row per frame_id) and each medium text box on its frame.
+_DECODED = """decoded AS (
+  SELECT DISTINCT ON (frame_id) * FROM frame_images WHERE width > 0 AND height > 0 ORDER BY frame_id
+),
+on_frames AS (
+  SELECT r.*, f.frame_id, f.video_id, f.width, f.height FROM medium_regions r
+  JOIN decoded f ON f.image_path = r.image_path AND f.frame_index IS NOT DISTINCT FROM r.frame_index
+)"""
+
+# Grown (about the vertex mean) and clamped vertices of every region, for growth {px} and ratio {rt}.
+_GROWN = """grown AS (
+  SELECT *, list_transform(polygon, lambda p: {{
+      'x': least(greatest(cx + (p.x - cx) * (1 + {rt}) + CASE WHEN sqrt((p.x - cx) ^ 2 + (p.y - cy) ^ 2) = 0 THEN 0
+             ELSE (p.x - cx) / sqrt((p.x - cx) ^ 2 + (p.y - cy) ^ 2) * {px} END, 0), width - 1),
+      'y': least(greatest(cy + (p.y - cy) * (1 + {rt}) + CASE WHEN sqrt((p.x - cx) ^ 2 + (p.y - cy) ^ 2) = 0 THEN 0
+             ELSE (p.y - cy) / sqrt((p.x - cx) ^ 2 + (p.y - cy) ^ 2) * {px} END, 0), height - 1)}}) AS mask
+  FROM (SELECT *, list_sum(list_transform(polygon, lambda p: p.x)) / len(polygon) AS cx,
+               list_sum(list_transform(polygon, lambda p: p.y)) / len(polygon) AS cy FROM {src})
+)"""
+
+MASK_POLYGONS_SQL = _with_boxes(f"""{_DECODED},
+{_GROWN.format(px='2.0', rt='0.25', src='on_frames')}
+SELECT result_id, detection_index, CAST(k AS INTEGER) AS vertex_index, mask[k + 1].x AS x, mask[k + 1].y AS y,
+       len(mask) >= 3 AS painted
+FROM (SELECT *, unnest(range(len(mask))) AS k FROM grown)""")
+
+# Pixel positions covered by the clamped, floored medium boxes of every decoded video frame.
+_POSITIONS = """rects AS (
+  SELECT frame_id, video_id,
+         CAST(floor(least(greatest(x_min, 0), width - 1)) AS BIGINT) AS x0,
+         CAST(floor(least(greatest(y_min, 0), height - 1)) AS BIGINT) AS y0,
+         CAST(floor(least(greatest(x_max, 0), width - 1)) AS BIGINT) AS x1,
+         CAST(floor(least(greatest(y_max, 0), height - 1)) AS BIGINT) AS y1
+  FROM on_frames WHERE frame_index IS NOT NULL
+),
+xs AS (SELECT frame_id, video_id, unnest(range(x0, x1 + 1)) AS x, y0, y1 FROM rects),
+positions AS (SELECT DISTINCT frame_id, video_id, x, unnest(range(y0, y1 + 1)) AS y FROM xs)"""
+
+MASKED_AREA_PER_VIDEO_SQL = _with_boxes(f"""{_DECODED}, {_POSITIONS},
+per_frame AS (
+  SELECT f.frame_id, f.video_id, f.frame_index, CAST(f.width AS BIGINT) * f.height AS total,
+         (SELECT count(*) FROM positions p WHERE p.frame_id = f.frame_id) AS masked
+  FROM decoded f WHERE f.frame_index IS NOT NULL
+)
+SELECT video_id, count(DISTINCT frame_index) AS frames, CAST(sum(masked) AS BIGINT) AS masked_positions,
+       CAST(sum(total) AS BIGINT) AS total_positions, sum(masked) / sum(total) AS masked_share,
+       count(*) FILTER (WHERE masked > 0) AS frames_with_mask
+FROM per_frame GROUP BY video_id""")
+
+# Annotation areas: floored vertex bounds limited to the frame.
+_AREAS = """ann AS (
+  SELECT a.annotation_id, a.image_path, a.frame_index, a.text_kind, a.is_sensitive, f.frame_id,
+         CAST(greatest(floor(list_min(list_transform(a.polygon, lambda p: p.x))), 0) AS BIGINT) AS ax0,
+         CAST(greatest(floor(list_min(list_transform(a.polygon, lambda p: p.y))), 0) AS BIGINT) AS ay0,
+         CAST(least(floor(list_max(list_transform(a.polygon, lambda p: p.x))), f.width - 1) AS BIGINT) AS ax1,
+         CAST(least(floor(list_max(list_transform(a.polygon, lambda p: p.y))), f.height - 1) AS BIGINT) AS ay1
+  FROM annotated_regions a JOIN decoded f ON f.image_path = a.image_path AND f.frame_index = a.frame_index
+),
+areas AS (
+  SELECT *, CASE WHEN ax0 > ax1 OR ay0 > ay1 OR ax0 IS NULL THEN 0 ELSE (ax1 - ax0 + 1) * (ay1 - ay0 + 1) END
+         AS area_positions FROM ann
+)"""
+
+UNMASKED_ANNOTATION_AUDIT_SQL = _with_boxes(f"""{_DECODED}, {_POSITIONS}, {_AREAS}
+SELECT annotation_id, image_path, frame_index, text_kind, is_sensitive, area_positions,
+       area_positions - (SELECT count(*) FROM positions p WHERE p.frame_id = areas.frame_id
+                         AND p.x BETWEEN ax0 AND ax1 AND p.y BETWEEN ay0 AND ay1) AS uncovered_positions,
+       area_positions - (SELECT count(*) FROM positions p WHERE p.frame_id = areas.frame_id
+                         AND p.x BETWEEN ax0 AND ax1 AND p.y BETWEEN ay0 AND ay1) > 0 AS leaked
+FROM areas""")
+
+EXPANSION_LEAK_TRADEOFF_SQL = _with_boxes(f"""{_DECODED},
+settings AS (SELECT unnest(CAST([0.0, 2.0, 4.0, 8.0] AS DOUBLE[])) AS expand_pixels),
+src AS (SELECT o.*, s.expand_pixels FROM on_frames o, settings s WHERE o.frame_index IS NOT NULL),
+{_GROWN.format(px='expand_pixels', rt='0.0', src='src')},
+rects AS (
+  SELECT frame_id, expand_pixels,
+         CAST(floor(list_min(list_transform(mask, lambda p: p.x))) AS BIGINT) AS x0,
+         CAST(floor(list_min(list_transform(mask, lambda p: p.y))) AS BIGINT) AS y0,
+         CAST(floor(list_max(list_transform(mask, lambda p: p.x))) AS BIGINT) AS x1,
+         CAST(floor(list_max(list_transform(mask, lambda p: p.y))) AS BIGINT) AS y1
+  FROM grown
+),
+xs AS (SELECT frame_id, expand_pixels, unnest(range(x0, x1 + 1)) AS x, y0, y1 FROM rects),
+positions AS (SELECT DISTINCT frame_id, expand_pixels, x, unnest(range(y0, y1 + 1)) AS y FROM xs),
+{_AREAS},
+leaks AS (
+  SELECT s.expand_pixels, a.annotation_id,
+         a.area_positions > (SELECT count(*) FROM positions p WHERE p.frame_id = a.frame_id
+                             AND p.expand_pixels = s.expand_pixels
+                             AND p.x BETWEEN a.ax0 AND a.ax1 AND p.y BETWEEN a.ay0 AND a.ay1) AS leaked
+  FROM areas a, settings s WHERE a.is_sensitive
+)
+SELECT s.expand_pixels,
+       (SELECT count(*) FROM leaks l WHERE l.expand_pixels = s.expand_pixels) AS annotations,
+       (SELECT count(*) FROM leaks l WHERE l.expand_pixels = s.expand_pixels AND l.leaked) AS leaked,
+       (SELECT count(*) FROM positions p WHERE p.expand_pixels = s.expand_pixels) AS masked_positions
+FROM settings s""")

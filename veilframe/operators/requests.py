@@ -88,3 +88,66 @@ def run_workload_estimate(redaction_requests: DataFrame, video_sources: DataFram
             .select("output_root", "run_id", "requests", "videos",
                     F.coalesce("frames", F.lit(0)).cast("long").alias("frames"),
                     F.coalesce("positions", F.lit(0)).cast("long").alias("positions")))
+
+
+# --- reference SQL (DuckDB dialect) over the stored tables, used to test the jobs ---
+
+# Resolved requests: defaults, first rejection reason, run id and masked-video path.
+SERVED_REQUESTS_CTE = """
+req AS (
+  SELECT r.*, v.path, v.video_id IS NOT NULL AS known,
+         coalesce(r.mask_color, 'black') AS color, coalesce(r.expand_pixels, 0.0) AS px,
+         coalesce(r.output_root, 'runs/redactions') AS root_,
+         regexp_extract(v.path, '[^/]*$') AS fname
+  FROM redaction_requests r LEFT JOIN video_sources v USING (video_id)
+),
+req2 AS (
+  SELECT *, CASE WHEN regexp_matches(fname, '(?s)^.+\\.[^.]+$') THEN regexp_extract(fname, '(?s)^(.+)\\.[^.]+$', 1)
+                 ELSE fname END AS stem,
+         CASE WHEN NOT known THEN 'unknown_video'
+              WHEN color NOT IN ('black', 'white') THEN 'bad_color'
+              WHEN px < 0 OR expand_ratio < 0 THEN 'negative_expansion' END AS why
+  FROM req
+),
+served AS (
+  SELECT request_id, video_id, CASE WHEN why IS NULL THEN 'accepted' ELSE 'rejected' END AS status,
+         why AS reason,
+         CASE WHEN run_id IS NULL OR run_id = '' THEN strftime(requested_at AT TIME ZONE 'UTC', '%Y%m%dT%H%M%SZ') || '-' || stem
+              ELSE run_id END AS run_id,
+         color AS mask_color, px AS expand_pixels, expand_ratio, coalesce(codec, 'mp4v') AS codec,
+         root_ AS output_root, requested_at, path,
+         CASE WHEN known THEN regexp_replace(root_, '/+$', '') || '/' ||
+              (CASE WHEN run_id IS NULL OR run_id = '' THEN strftime(requested_at AT TIME ZONE 'UTC', '%Y%m%dT%H%M%SZ') || '-' || stem
+                    ELSE run_id END) || '/redacted/' || stem || '.mp4' END AS redacted_video
+  FROM req2
+),
+accepted AS (SELECT * FROM served WHERE status = 'accepted')
+"""
+
+SERVE_REDACTION_REQUESTS_SQL = f"""WITH {SERVED_REQUESTS_CTE}
+SELECT request_id, video_id, status, reason, run_id, mask_color, expand_pixels, expand_ratio, codec,
+       output_root, redacted_video FROM served"""
+
+DAILY_REQUEST_OUTCOMES_SQL = f"""WITH {SERVED_REQUESTS_CTE}
+SELECT (DATE '1970-01-01' + CAST(floor(epoch(requested_at) / 86400) AS INTEGER)) AS day,
+       coalesce(reason, 'accepted') AS outcome, count(*) AS requests, count(DISTINCT video_id) AS distinct_videos
+FROM served GROUP BY ALL"""
+
+DUPLICATE_OUTPUT_STEMS_SQL = f"""WITH {SERVED_REQUESTS_CTE}
+SELECT output_root, run_id, redacted_video, count(DISTINCT video_id) AS videos, count(*) AS requests
+FROM accepted GROUP BY ALL HAVING count(DISTINCT video_id) > 1"""
+
+RUN_WORKLOAD_ESTIMATE_SQL = f"""WITH {SERVED_REQUESTS_CTE},
+frames AS (
+  SELECT video_id, frame_index, max(CAST(width AS BIGINT) * height) AS pos FROM frame_images
+  WHERE video_id IS NOT NULL GROUP BY ALL
+),
+runs AS (SELECT output_root, run_id, count(*) AS requests, count(DISTINCT video_id) AS videos FROM accepted GROUP BY ALL),
+work AS (
+  SELECT a.output_root, a.run_id, count(*) AS frames, CAST(sum(f.pos) AS BIGINT) AS positions
+  FROM (SELECT DISTINCT output_root, run_id, video_id FROM accepted) a JOIN frames f USING (video_id)
+  GROUP BY ALL
+)
+SELECT r.output_root, r.run_id, r.requests, r.videos, coalesce(w.frames, 0) AS frames,
+       coalesce(w.positions, 0) AS positions
+FROM runs r LEFT JOIN work w USING (output_root, run_id)"""
