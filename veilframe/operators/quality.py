@@ -170,3 +170,104 @@ def polygon_box_agreement(polygon_regions: DataFrame, parsed_payloads: DataFrame
     return out.select("model_name", "frames",
                       *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in
                         ("polygons", "polygons_matched", "boxes", "boxes_matched")))
+
+
+# --- reference SQL (DuckDB dialect) over the stored tables, used to test the jobs ---
+
+def iou_sql(a: str, b: str) -> str:
+    """IoU of rectangles ``a`` and ``b`` (aliases with x_min..y_max), 0 when the union is 0."""
+    inter = (f"(greatest(0, least({a}.x_max, {b}.x_max) - greatest({a}.x_min, {b}.x_min)) * "
+             f"greatest(0, least({a}.y_max, {b}.y_max) - greatest({a}.y_min, {b}.y_min)))")
+    union = (f"(({a}.x_max - {a}.x_min) * ({a}.y_max - {a}.y_min) + "
+             f"({b}.x_max - {b}.x_min) * ({b}.y_max - {b}.y_min) - {inter})")
+    return f"(CASE WHEN {union} = 0 THEN 0.0 ELSE {inter} / {union} END)"
+
+
+def _with_boxes(body: str) -> str:
+    from veilframe.operators.boxes import BOX_CTES
+    return f"WITH {BOX_CTES}, {body}"
+
+
+_ANN_RECTS = """ann_rects AS (
+  SELECT annotation_id, image_path, frame_index, annotator, is_sensitive,
+         coalesce(lower(regexp_replace(text_kind, '^\\s+|\\s+$', '', 'g')), 'unknown') AS kind,
+         lower(regexp_replace(text_kind, '^\\s+|\\s+$', '', 'g')) AS raw_kind,
+         list_min(list_transform(polygon, lambda p: p.x)) AS x_min,
+         list_min(list_transform(polygon, lambda p: p.y)) AS y_min,
+         list_max(list_transform(polygon, lambda p: p.x)) AS x_max,
+         list_max(list_transform(polygon, lambda p: p.y)) AS y_max
+  FROM annotated_regions
+)"""
+
+ANNOTATION_DUPLICATES_SQL = f"""WITH {_ANN_RECTS}
+SELECT a.annotation_id AS annotation_id_a, b.annotation_id AS annotation_id_b, {iou_sql('a', 'b')} AS iou,
+       a.annotator <> b.annotator AS different_annotators, coalesce(a.raw_kind = b.raw_kind, false) AS kind_agrees
+FROM ann_rects a JOIN ann_rects b ON a.image_path = b.image_path AND a.frame_index = b.frame_index
+ AND a.annotation_id < b.annotation_id
+WHERE {iou_sql('a', 'b')} >= 0.5"""
+
+# Annotations on frames with a valid result of each size, and the best score of a matching box.
+_ANN_FOUND = f"""{_ANN_RECTS},
+valid_frames AS (SELECT DISTINCT model_size, image_path, frame_index FROM box_checked WHERE reason = 'valid'),
+ann AS (
+  SELECT a.*, v.model_size FROM ann_rects a
+  JOIN valid_frames v ON v.image_path = a.image_path AND v.frame_index = a.frame_index
+),
+best AS (
+  SELECT ann.*, (SELECT max(b.confidence) FROM box_regions b WHERE b.model_size = ann.model_size
+                 AND b.image_path = ann.image_path AND b.frame_index = ann.frame_index
+                 AND {iou_sql('ann', 'b')} >= 0.5) AS best_confidence,
+         EXISTS (SELECT 1 FROM box_regions b WHERE b.model_size = ann.model_size
+                 AND b.image_path = ann.image_path AND b.frame_index = ann.frame_index
+                 AND {iou_sql('ann', 'b')} >= 0.5) AS found
+  FROM ann
+)"""
+
+DETECTION_RECALL_BY_KIND_SQL = _with_boxes(f"""{_ANN_FOUND}
+SELECT model_size, kind, count(*) AS annotations, count(*) FILTER (WHERE found) AS found,
+       count(*) FILTER (WHERE found) / count(*) AS recall
+FROM best GROUP BY model_size, kind""")
+
+THRESHOLD_SWEEP_SQL = _with_boxes(f"""{_ANN_FOUND},
+ts AS (SELECT unnest(CAST([0.5, 0.6, 0.7, 0.8, 0.9] AS DOUBLE[])) AS threshold),
+sizes AS (SELECT model_size FROM box_regions UNION SELECT model_size FROM ann)
+SELECT s.model_size, ts.threshold,
+       (SELECT count(*) FROM box_regions b WHERE b.model_size = s.model_size AND b.confidence >= ts.threshold)
+         AS kept_boxes,
+       (SELECT count(*) FROM best WHERE best.model_size = s.model_size) AS annotations,
+       (SELECT count(*) FROM best WHERE best.model_size = s.model_size AND best.best_confidence >= ts.threshold)
+         AS found,
+       CASE WHEN (SELECT count(*) FROM best WHERE best.model_size = s.model_size) = 0 THEN NULL
+            ELSE (SELECT count(*) FROM best WHERE best.model_size = s.model_size
+                  AND best.best_confidence >= ts.threshold)
+                 / (SELECT count(*) FROM best WHERE best.model_size = s.model_size) END AS recall
+FROM sizes s, ts""")
+
+DETECTOR_SIZE_AGREEMENT_SQL = _with_boxes(f"""
+compared AS (
+  SELECT image_path, frame_index FROM box_checked
+  WHERE reason = 'valid' AND frame_index IS NOT NULL AND model_size IN ('small', 'medium')
+  GROUP BY image_path, frame_index HAVING count(DISTINCT model_size) = 2
+),
+b AS (
+  SELECT r.* FROM box_regions r JOIN compared USING (image_path, frame_index)
+  WHERE r.model_size IN ('small', 'medium')
+),
+m AS (
+  SELECT b.model_size, b.image_path, EXISTS (
+    SELECT 1 FROM b o WHERE o.image_path = b.image_path AND o.frame_index = b.frame_index
+    AND o.model_size <> b.model_size AND {iou_sql('b', 'o')} >= 0.5) AS matched
+  FROM b
+),
+per_path AS (
+  SELECT image_path, count(*) FILTER (WHERE model_size = 'small') AS small_boxes,
+         count(*) FILTER (WHERE model_size = 'small' AND matched) AS small_matched,
+         count(*) FILTER (WHERE model_size = 'medium') AS medium_boxes,
+         count(*) FILTER (WHERE model_size = 'medium' AND matched) AS medium_matched
+  FROM m GROUP BY image_path
+)
+SELECT c.image_path, count(*) AS frames, coalesce(any_value(p.small_boxes), 0) AS small_boxes,
+       coalesce(any_value(p.small_matched), 0) AS small_matched,
+       coalesce(any_value(p.medium_boxes), 0) AS medium_boxes,
+       coalesce(any_value(p.medium_matched), 0) AS medium_matched
+FROM compared c LEFT JOIN per_path p USING (image_path) GROUP BY c.image_path""")

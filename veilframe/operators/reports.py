@@ -475,3 +475,8 @@ SELECT annotator, {_DAY.format(ts='annotated_at')} AS day, count(*) AS annotatio
        count(*) FILTER (WHERE len(polygon) < 3) AS short_polygons,
        count(*) FILTER (WHERE text_kind IS NULL) AS unknown_kind
 FROM annotated_regions GROUP BY ALL"""
+
+PROBE_VIDEOS_SQL = f"""
+SELECT video_id, path, {_FPS} AS fps, CAST(CASE WHEN width > 0 THEN width ELSE 0 END AS INTEGER) AS width,
+       CAST(CASE WHEN height > 0 THEN height ELSE 0 END AS INTEGER) AS height
+FROM video_sources"""

@@ -113,3 +113,25 @@ def fill_detection_gaps(regions: DataFrame, decoded_video_frames: DataFrame,
     mean = [((F.col("a_" + c) + F.col("b_" + c)) / 2).alias(c) for c in ("x_min", "y_min", "x_max", "y_max")]
     return gaps.select("image_path", "frame_index", "a_result_id", "a_detection_index",
                        "b_result_id", "b_detection_index", *mean)
+
+
+# --- reference SQL (DuckDB dialect) over the stored tables, used to test the jobs ---
+
+def _fill_gaps_sql() -> str:
+    from veilframe.operators.boxes import BOX_CTES
+    from veilframe.operators.quality import iou_sql
+    return f"""WITH {BOX_CTES},
+r AS (SELECT * FROM medium_regions WHERE frame_index IS NOT NULL),
+f AS (SELECT DISTINCT image_path, frame_index FROM frame_images WHERE frame_index IS NOT NULL)
+SELECT f.image_path, f.frame_index, a.result_id AS a_result_id, a.detection_index AS a_detection_index,
+       b.result_id AS b_result_id, b.detection_index AS b_detection_index,
+       (a.x_min + b.x_min) / 2 AS x_min, (a.y_min + b.y_min) / 2 AS y_min,
+       (a.x_max + b.x_max) / 2 AS x_max, (a.y_max + b.y_max) / 2 AS y_max
+FROM f JOIN r a ON a.image_path = f.image_path AND a.frame_index = f.frame_index - 1
+JOIN r b ON b.image_path = f.image_path AND b.frame_index = f.frame_index + 1
+WHERE {iou_sql('a', 'b')} >= 0.5 AND NOT EXISTS (
+  SELECT 1 FROM r c WHERE c.image_path = f.image_path AND c.frame_index = f.frame_index
+  AND {iou_sql('a', 'c')} >= 0.5)"""
+
+
+FILL_DETECTION_GAPS_SQL = _fill_gaps_sql()

@@ -131,3 +131,28 @@ def incremental_video_counts(spark: SparkSession, frame_images: DataFrame, box_d
     for day in batch_days(video_rows, "decoded_at"):
         merge_video_counts(table, video_rows.where(utc_day("decoded_at") == F.lit(day)), region_counts)
     return table.read("counts")
+
+
+# --- reference SQL (DuckDB dialect) over the stored tables, used to test the jobs ---
+
+def _with_boxes(body: str) -> str:
+    from veilframe.operators.boxes import BOX_CTES
+    return f"WITH {BOX_CTES}, {body}"
+
+
+# The merged region table equals the text boxes of each frame's latest valid result.
+UPSERT_FRAME_REGIONS_SQL = _with_boxes("""
+winners AS (
+  SELECT DISTINCT ON (image_path, frame_index, model_size) result_id FROM box_checked
+  WHERE reason = 'valid' ORDER BY image_path, frame_index, model_size, received_at DESC, result_id DESC
+)
+SELECT * FROM box_regions WHERE result_id IN (SELECT result_id FROM winners)""")
+
+# The merged per-video counts equal the counts computed at once.
+INCREMENTAL_VIDEO_COUNTS_SQL = _with_boxes("""
+vf AS (SELECT video_id, image_path, frame_index, max(decoded_at) AS d FROM frame_images
+       WHERE video_id IS NOT NULL GROUP BY ALL),
+reg AS (SELECT image_path, frame_index, count(*) AS n FROM medium_regions GROUP BY ALL)
+SELECT video_id, count(DISTINCT frame_index) AS frames, CAST(coalesce(sum(reg.n), 0) AS BIGINT) AS text_regions,
+       max(d) AS last_decoded_at
+FROM vf LEFT JOIN reg USING (image_path, frame_index) GROUP BY video_id""")

@@ -49,18 +49,19 @@ def configured_checkpoint_dir(spark: SparkSession) -> str | None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir).  Jobs that cut
-    lineage or stage intermediate tables write only below this folder, never to a
-    machine-local temporary folder.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir); when neither is
+    set, a folder below ``spark.sql.warehouse.dir`` is used and set on the context.  Jobs
+    that cut lineage or stage intermediate tables write only below this folder, never to
+    a machine-local temporary folder.
     """
     root = configured_checkpoint_dir(spark)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage before running "
-            "jobs that stage intermediate tables")
+        # unset: use a folder in the warehouse, the cluster's shared table storage
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_veilframe_checkpoints"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    return (spark.sparkContext.getCheckpointDir() or root).rstrip("/")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

@@ -122,3 +122,23 @@ def stream_late_results(spark: SparkSession, source: str, out: str, checkpoint:
 
 def read_late_alerts(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/alerts")
+
+
+# --- reference SQL (DuckDB dialect) over the whole table, the stream's final state ---
+
+def _with_boxes(body: str) -> str:
+    from veilframe.operators.boxes import BOX_CTES
+    return f"WITH {BOX_CTES} {body}"
+
+
+STREAM_LATE_RESULTS_SQL = _with_boxes("""
+SELECT result_id, image_path, frame_index, model_size, emitted_at, received_at,
+       (epoch_us(received_at) - epoch_us(emitted_at)) / 1e6 AS delay_seconds
+FROM box_results WHERE (epoch_us(received_at) - epoch_us(emitted_at)) / 1e6 > 600""")
+
+STREAM_REGION_COUNTS_BY_MINUTE_SQL = _with_boxes("""
+SELECT to_timestamp(floor(epoch(emitted_at) / 60) * 60) AS window_start, model_size,
+       count(*) AS results, count(*) FILTER (WHERE reason <> 'valid') AS invalid_results,
+       CAST(coalesce(sum(CASE WHEN reason = 'valid' THEN len(list_filter(class_id, lambda c: c = 0)) ELSE 0 END), 0)
+            AS BIGINT) AS text_regions
+FROM box_checked GROUP BY ALL""")
