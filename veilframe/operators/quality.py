@@ -137,9 +137,9 @@ def detector_size_agreement(box_detections: DataFrame, small: str = "small",
 def polygon_box_agreement(polygon_regions: DataFrame, parsed_payloads: DataFrame,
                           box_detections: DataFrame, medium: str = "medium") -> DataFrame:
     """Per polygon model: compared frames, polygons and boxes on them, and matches."""
-    from veilframe.operators.polygons import VALID as P_VALID, resolved_image_path
+    from veilframe.operators.polygons import VALID as P_VALID, keep_rows, resolved_image_path
     payload_frames = with_frame_key(
-        parsed_payloads.where(F.col("check") == P_VALID)
+        keep_rows(parsed_payloads, F.col("check") == P_VALID)
         .select(resolved_image_path().alias("image_path"), "frame_index", "model_name")).drop("frame_index").distinct()
     checked = valid_results(box_detections.where(F.col("model_size") == medium))
     box_frames = with_frame_key(checked.where(F.col("check") == VALID)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veilframe.operators.frames import FRAME_KEY, with_frame_key
-from veilframe.operators.polygons import VALID, resolved_image_path
+from veilframe.operators.polygons import VALID, keep_rows, resolved_image_path
 from veilframe.sources.video import probe_videos
 
 
@@ -62,10 +62,10 @@ def polygon_frame_records(parsed_payloads: DataFrame) -> tuple[DataFrame, DataFr
     lists a frame whose detector output is partly unreadable.
     """
     keyed = with_frame_key(parsed_payloads.withColumn("image_path", resolved_image_path()))
-    bad = (keyed.where(F.col("check") != VALID)
+    bad = (keep_rows(keyed, F.col("check") != VALID)
            .groupBy(*FRAME_KEY).agg(F.min("check").alias("reason"),
                                     F.count(F.lit(1)).alias("invalid_payloads")))
-    good = keyed.where(F.col("check") == VALID).join(bad.select(*FRAME_KEY), FRAME_KEY, "left_anti")
+    good = keep_rows(keyed, F.col("check") == VALID).join(bad.select(*FRAME_KEY), FRAME_KEY, "left_anti")
     exploded = good.select(*FRAME_KEY, "frame_index", "payload_id", "result_index", "model_name",
                            F.col("body_page_index").alias("page_index"),
                            F.posexplode_outer(F.arrays_zip("dt_polys", "dt_scores")).alias("pos", "z"))
