@@ -34,11 +34,17 @@ def channels_of(mode: str = "mode") -> F.Column:
     return expr.cast("int")
 
 
+def effective_mode(mode: str = "mode", frame_index: str = "frame_index") -> F.Column:
+    """The stored pixel layout; a video frame with none recorded is BGR, as decoders emit."""
+    return F.coalesce(F.col(mode), F.when(F.col(frame_index).isNotNull(), F.lit("BGR")))
+
+
 def consistent_buffer(width="width", height="height", mode="mode", pixels="pixels") -> F.Column:
-    """Positive size and a byte length of width * height * channels."""
+    """Positive size and a byte length of width * height * channels of the effective layout."""
+    m = effective_mode(mode)
+    ch = F.when(m == "L", 1).when(m.isin("BGR", "RGB"), 3).when(m.isin("BGRA", "RGBA"), 4)
     return ((F.col(width) > 0) & (F.col(height) > 0)
-            & F.coalesce(F.octet_length(pixels) == F.col(width) * F.col(height) * channels_of(mode),
-                         F.lit(False)))
+            & F.coalesce(F.octet_length(pixels) == F.col(width) * F.col(height) * ch, F.lit(False)))
 
 
 @F.pandas_udf(T.BooleanType())
@@ -68,14 +74,28 @@ def load_still_images(frame_images: DataFrame) -> tuple[DataFrame, DataFrame]:
     return report.drop("frame_id"), report.where(~F.col("decodable"))
 
 
-def decodable_frames(frame_images: DataFrame, video_only: bool | None = None) -> DataFrame:
-    """Decodable frames, one per frame_id, without shuffling rows stored once."""
+def layout_from_length(width: str = "width", height: str = "height", pixels: str = "pixels") -> F.Column:
+    """A layout with the buffer's channel count (L, RGB or RGBA), for frames with none recorded."""
+    n = F.octet_length(pixels)
+    area = F.col(width) * F.col(height)
+    return (F.when(n == area, F.lit("L")).when(n == area * 3, F.lit("RGB"))
+            .when(n == area * 4, F.lit("RGBA")))
+
+
+def decodable_frames(frame_images: DataFrame, video_only: bool | None = None,
+                     keep: tuple[str, ...] = ()) -> DataFrame:
+    """Decodable frames, one per frame_id, without shuffling rows stored once.
+
+    ``mode`` is the effective layout (see :func:`effective_mode`); ``keep`` names
+    further columns to carry along.
+    """
     df = frame_images.where(consistent_buffer())
     if video_only is True:
         df = df.where(F.col("frame_index").isNotNull())
     elif video_only is False:
         df = df.where(F.col("frame_index").isNull())
-    df = df.select("frame_id", "video_id", "image_path", "frame_index", "width", "height", "mode", "pixels")
+    df = df.select("frame_id", "video_id", "image_path", "frame_index", "width", "height",
+                   effective_mode().alias("mode"), "pixels", *keep)
     return drop_copies_of_wide_rows(df, "frame_id")
 
 
