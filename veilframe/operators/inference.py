@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from veilframe.functions.geometry import polygon_bounds
 from veilframe.operators.boxes import box_regions, check_box_results
 from veilframe.operators.pixels import frame_array, ink_extent
 from veilframe.operators.polygons import parse_payloads, polygon_regions
@@ -143,6 +144,44 @@ def detect_polygons(frames: DataFrame, factory: Callable, model_name: str = DEFA
     return polygon_regions(parse_payloads(raw))
 
 
+REGION_SCHEMA = T.StructType([
+    T.StructField("frame_id", T.LongType()), T.StructField("image_path", T.StringType()),
+    T.StructField("frame_index", T.LongType()), T.StructField("region_index", T.IntegerType()),
+    T.StructField("polygon", T.ArrayType(T.StructType([
+        T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())]))),
+    T.StructField("confidence", T.DoubleType()), T.StructField("source", T.StringType()),
+    T.StructField("detector", T.StringType()),
+])
+
+
+def detect_regions(frames: DataFrame, factory: Callable, **model_kwargs) -> DataFrame:
+    """Run any detector that returns text regions; one row per region, with its box.
+
+    The detector follows ``predict(image, image_path=..., frame_index=...)`` and returns
+    a list of regions, each with ``polygon`` (a list of (x, y) points), ``confidence``,
+    ``source`` and ``detector`` (attributes or keys).  It is called once per frame, in
+    the frame's stored layout.  ``region_index`` keeps the detector's order.
+    """
+    def run(batches):
+        model = factory(**model_kwargs)
+        out = {f.name: [] for f in REGION_SCHEMA.fields}
+        for row in _rows(batches):
+            image = frame_array(row["pixels"], row["width"], row["height"], row["mode"])
+            found = model.predict(image, image_path=row["image_path"], frame_index=row["frame_index"])
+            for k, region in enumerate(found or []):
+                poly = [{"x": float(p[0]), "y": float(p[1])} for p in (_plain(_field(region, "polygon")) or [])]
+                for key, v in (("frame_id", row["frame_id"]), ("image_path", row["image_path"]),
+                               ("frame_index", row["frame_index"]), ("region_index", k), ("polygon", poly),
+                               ("confidence", _plain(_field(region, "confidence"))),
+                               ("source", _field(region, "source")), ("detector", _field(region, "detector"))):
+                    out[key].append(v)
+        yield pa.RecordBatch.from_pydict(out, schema=_arrow(REGION_SCHEMA))
+
+    found = frames.select(*FRAME_COLUMNS).mapInArrow(run, REGION_SCHEMA)
+    bounds = polygon_bounds("polygon")
+    return found.select("*", *(bounds[c].alias(c) for c in ("x_min", "y_min", "x_max", "y_max")))
+
+
 def _arrow(schema: T.StructType) -> pa.Schema:
     from pyspark.sql.pandas.types import to_arrow_schema
     return to_arrow_schema(schema)
