@@ -164,3 +164,55 @@ def test_fps_and_size_fallbacks(spark):
     got = {r.video_id: (r.fps, r.width, r.height) for r in probe_videos(df).collect()}
     assert got == {1: (30.0, 10, 10), 2: (30.0, 0, 0), 3: (30.0, 0, 20), 4: (30.0, 5, 5), 5: (30.0, 5, 5),
                    6: (12.0, 4, 4)}
+
+
+def _inside(x, y, pts):
+    """Even-odd test of the point (x, y) against a polygon."""
+    inside = False
+    for (xa, ya), (xb, yb) in zip(pts, pts[1:] + pts[:1]):
+        if (ya > y) != (yb > y) and x < xa + (y - ya) * (xb - xa) / (yb - ya):
+            inside = not inside
+    return inside
+
+
+def test_polygon_fill_covers_interior_within_bounds():
+    """Pixel (x, y) is the integer point (x, y); every point strictly inside is painted."""
+    from veilframe.operators.pixels import fill_polygon
+    rng = np.random.default_rng(5)
+    for _ in range(200):
+        pts = [tuple(int(v) for v in rng.integers(0, 30, 2)) for _ in range(int(rng.integers(3, 7)))]
+        mask = np.zeros((30, 30), bool)
+        fill_polygon(mask, [{"x": x, "y": y} for x, y in pts])
+        xs, ys = [p[0] for p in pts], [p[1] for p in pts]
+        assert not mask[:min(ys)].any() and not mask[max(ys) + 1:].any()
+        assert not mask[:, :min(xs)].any() and not mask[:, max(xs) + 1:].any()
+        for y in range(30):
+            for x in range(30):
+                if all(_inside(x + dx, y + dy, pts) for dx in (-1e-6, 1e-6) for dy in (-1e-6, 1e-6)):
+                    assert mask[y, x], (pts, x, y)
+        for x, y in pts:
+            assert mask[y, x]
+
+
+def test_rectangle_polygon_equals_box_mask():
+    from veilframe.operators.pixels import fill_polygon
+    mask = np.zeros((10, 10), bool)
+    fill_polygon(mask, [{"x": 2, "y": 3}, {"x": 6, "y": 3}, {"x": 6, "y": 7}, {"x": 2, "y": 7}])
+    want = np.zeros((10, 10), bool)
+    want[3:8, 2:7] = True
+    assert (mask == want).all()
+
+
+def test_slanted_polygon_region_is_painted_by_scanlines(spark):
+    from veilframe.plans.redaction import redact_frames
+    white = np.full((10, 10, 3), 255, np.uint8)
+    frames = spark.createDataFrame([(1, None, "tri.png", None, 10, 10, "RGB", bytearray(white.tobytes()), None)],
+                                   FRAME_SCHEMA).drop("decoded_at")
+    poly = [{"x": -10.0, "y": 0.0}, {"x": 5.0, "y": 12.0}, {"x": 100.0, "y": -5.0}]
+    regions = spark.createDataFrame([("tri.png", None, poly)],
+                                    f"image_path string, frame_index long, polygon {POLYGON.simpleString()}")
+    (row,) = redact_frames(frames, regions).collect()
+    a = np.frombuffer(row.pixels, np.uint8).reshape(10, 10, 3)
+    painted = (a == 0).all(axis=2)
+    assert painted[0, 0] and painted[9, 5] and painted[0, 9] and not painted[9, 0] and not painted[9, 9]
+    assert row.masked_positions == int(painted.sum()) < 100

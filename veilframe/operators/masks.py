@@ -76,6 +76,21 @@ def frame_mask_rects(regions_with_frames: DataFrame, extra_keys: list[str] | Non
             .groupBy(*keys).agg(F.collect_list("rect").alias("rects")))
 
 
+def frame_mask_polygons(regions_with_frames: DataFrame, pixels: float | F.Column = 0.0,
+                        ratio: float | F.Column = 0.0) -> DataFrame:
+    """Per frame: its painted polygons, grown, clamped and floored to integer vertices.
+
+    Polygons of fewer than 3 vertices are not painted (they are still counted and
+    recorded elsewhere).
+    """
+    mask = F.transform(grown_clamped("polygon", pixels, ratio),
+                       lambda p: F.struct(F.floor(p["x"]).cast("long").alias("x"),
+                                          F.floor(p["y"]).cast("long").alias("y")))
+    return (regions_with_frames.where(F.size("polygon") >= 3)
+            .select("frame_id", mask.alias("poly"))
+            .groupBy("frame_id").agg(F.collect_list("poly").alias("polygons")))
+
+
 def masked_positions_per_frame(frames: DataFrame, rects: DataFrame) -> DataFrame:
     """Per decoded frame: masked pixel positions (overlaps once) and total positions."""
     return (frames.select("frame_id", "video_id", "image_path", "frame_index", "width", "height")

@@ -191,6 +191,37 @@ PAINT_SCHEMA = T.StructType([
 ])
 
 
+def fill_polygon(mask: np.ndarray, vertices) -> None:
+    """Set the pixels of a polygon with integer vertices inside ``mask`` (even-odd rule).
+
+    On each row ``y`` the edges with ``y_low <= y < y_high`` are crossed, the crossings
+    sorted and paired, and each pair filled from ``floor(left)`` to ``ceil(right)``
+    inclusive; every vertex and every horizontal edge is painted as well.  A rectangle
+    therefore covers ``(x1 - x0 + 1) * (y1 - y0 + 1)`` pixels, the same as a box mask.
+    Vertices must already lie inside the mask (clamped).
+    """
+    pts = [(int(v["x"]), int(v["y"])) for v in vertices]
+    n = len(pts)
+    if n == 0:
+        return
+    for x, y in pts:
+        mask[y, x] = True
+    edges = [(pts[i], pts[(i + 1) % n]) for i in range(n)]
+    for (xa, ya), (xb, yb) in edges:
+        if ya == yb:
+            mask[ya, min(xa, xb):max(xa, xb) + 1] = True
+    ys = [p[1] for p in pts]
+    for y in range(min(ys), max(ys) + 1):
+        crossings = []
+        for (xa, ya), (xb, yb) in edges:
+            lo, hi = (ya, yb) if ya < yb else (yb, ya)
+            if ya != yb and lo <= y < hi:
+                crossings.append(xa + (y - ya) * (xb - xa) / (yb - ya))
+        crossings.sort()
+        for left, right in zip(crossings[0::2], crossings[1::2]):
+            mask[y, int(np.floor(left)):int(np.ceil(right)) + 1] = True
+
+
 def _paint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fill each frame's inclusive mask rectangles with its fill value (alpha to 255)."""
     arrow_schema = pa.schema([("frame_id", pa.int64()), ("pixels", pa.binary()),
@@ -201,8 +232,9 @@ def _paint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i in range(batch.num_rows):
             w, h, mode = cols["width"][i], cols["height"][i], cols["mode"][i]
             rects = cols["rects"][i] or []
+            polys = (cols["polygons"][i] or []) if "polygons" in cols else []
             buf = cols["pixels"][i]
-            if not rects:
+            if not rects and not polys:
                 ids.append(cols["frame_id"][i])
                 bufs.append(buf)
                 counts.append(0)
@@ -212,6 +244,8 @@ def _paint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             mask = np.zeros((h, w), dtype=bool)
             for r in rects:
                 mask[r["y0"]:r["y1"] + 1, r["x0"]:r["x1"] + 1] = True
+            for poly in polys:
+                fill_polygon(mask, poly)
             a[mask, :COLOUR_SAMPLES[mode]] = cols["fill"][i]
             if c == 4:
                 a[mask, 3] = 255
@@ -226,13 +260,16 @@ def paint_rects(frames: DataFrame, rects: DataFrame) -> DataFrame:
     """Paint per-frame mask rectangles into frame pixels.
 
     ``frames`` has frame_id, width, height, mode, pixels (one row per frame_id);
-    ``rects`` has frame_id, ``rects`` (inclusive integer rectangles within the frame) and
-    ``fill`` (0 or 255).  Frames without rectangles pass through unchanged.  The wide
+    ``rects`` has frame_id, ``rects`` (inclusive integer rectangles within the frame),
+    optionally ``polygons`` (integer vertex lists within the frame, scan-converted by
+    :func:`fill_polygon`) and ``fill`` (0 or 255).  Frames without rectangles pass through unchanged.  The wide
     frame rows are shuffled at most once, by frame_id, and only when the mask table is
     too large to broadcast.
     """
+    masks = rects.select("frame_id", "rects", "fill",
+                         *(["polygons"] if "polygons" in rects.columns else []))
     src = (frames.select("frame_id", "width", "height", "mode", "pixels")
-           .join(rects.select("frame_id", "rects", "fill"), "frame_id", "left")
+           .join(masks, "frame_id", "left")
            .withColumn("fill", F.coalesce(F.col("fill"), F.lit(0))))
     return src.mapInArrow(_paint, PAINT_SCHEMA)
 
