@@ -91,3 +91,30 @@ def polygon_frame_records(parsed_payloads: DataFrame) -> tuple[DataFrame, DataFr
     withheld = bad.select("image_path", F.when(~F.col("fk_still"), F.col("fk_index")).alias("frame_index"),
                           "reason", "invalid_payloads")
     return records, withheld
+
+
+# --- reference SQL (DuckDB dialect) over the stored tables, used to test the jobs ---
+
+def _frame_predictions_sql() -> str:
+    from veilframe.operators.boxes import BOX_CTES
+    return f"""WITH {BOX_CTES},
+frames AS (
+  SELECT video_id, frame_index, any_value(image_path) AS image_path FROM frame_images
+  WHERE frame_index IS NOT NULL GROUP BY video_id, frame_index
+),
+regs AS (
+  SELECT image_path, frame_index,
+         list({{'polygon': list_transform(polygon, lambda p: [p.x, p.y]),
+                'bbox_xyxy': [x_min, y_min, x_max, y_max], 'confidence': confidence, 'source': source,
+                'detector': detector, 'detection_index': detection_index}}
+              ORDER BY result_id, detection_index) AS regions
+  FROM medium_regions GROUP BY image_path, frame_index
+)
+SELECT f.video_id, f.image_path, f.frame_index,
+       CAST(CASE WHEN v.video_id IS NULL THEN NULL WHEN v.width > 0 THEN v.width ELSE 0 END AS INTEGER) AS width,
+       CAST(CASE WHEN v.video_id IS NULL THEN NULL WHEN v.height > 0 THEN v.height ELSE 0 END AS INTEGER) AS height,
+       CASE WHEN r.regions IS NULL THEN [] ELSE r.regions END AS regions, 'video_frame' AS metadata_source
+FROM frames f LEFT JOIN video_sources v USING (video_id) LEFT JOIN regs r USING (image_path, frame_index)"""
+
+
+FRAME_PREDICTIONS_SQL = _frame_predictions_sql()
