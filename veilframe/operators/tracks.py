@@ -57,9 +57,12 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         e = _small_star(_large_star(e)).checkpoint(eager=True)
         # orient every edge as (vertex, smaller vertex) for the convergence test
         oriented = e.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-        roots_pointing = oriented.join(oriented.select(F.col("u").alias("v")).distinct(), "v", "left_semi")
-        multi = oriented.groupBy("u").count().where(F.col("count") > 1)
-        if roots_pointing.limit(1).count() == 0 and multi.limit(1).count() == 0:
+        # a vertex that is some edge's target and also has a parent, or has two parents
+        roles = oriented.select(F.col("u").alias("x"), F.lit(1).alias("parents"), F.lit(0).alias("children")) \
+            .unionByName(oriented.select(F.col("v").alias("x"), F.lit(0).alias("parents"), F.lit(1).alias("children")))
+        unsettled = (roles.groupBy("x").agg(F.sum("parents").alias("p"), F.sum("children").alias("c"))
+                     .where((F.col("p") > 1) | ((F.col("p") > 0) & (F.col("c") > 0))))
+        if unsettled.limit(1).count() == 0:
             return oriented.select(F.col("u").alias("vertex"), F.col("v").alias("root"))
     raise RuntimeError("connected components did not converge")
 
