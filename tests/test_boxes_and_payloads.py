@@ -94,6 +94,7 @@ def test_polygon_payload_regions(spark):
 
 
 def test_payload_checks_in_order(spark):
+    # payloads made up for the test, several deliberately broken
     payloads = [
         "{}",                                                     # valid, no regions
         '{"res": null}',                                          # null body
