@@ -312,3 +312,22 @@ SELECT s.expand_pixels,
        (SELECT count(*) FROM leaks l WHERE l.expand_pixels = s.expand_pixels AND l.leaked) AS leaked,
        (SELECT count(*) FROM positions p WHERE p.expand_pixels = s.expand_pixels) AS masked_positions
 FROM settings s""")
+
+
+def _payload_masks_sql() -> str:
+    from veilframe.operators.polygons import PAYLOAD_CTES
+    grown = _GROWN.format(px="2.0", rt="0.25", src="pon")
+    return f"""WITH {PAYLOAD_CTES},
+decoded AS (
+  SELECT DISTINCT ON (frame_id) * FROM frame_images WHERE width > 0 AND height > 0 ORDER BY frame_id
+),
+pon AS (
+  SELECT r.*, f.width, f.height FROM polygon_regions r
+  JOIN decoded f ON f.image_path = r.image_path AND f.frame_index IS NOT DISTINCT FROM r.frame_index
+),
+{grown}
+SELECT payload_id, region_index, CAST(k AS INTEGER) AS vertex_index, mask[k + 1].x AS x, mask[k + 1].y AS y
+FROM (SELECT *, unnest(range(len(mask))) AS k FROM grown)"""
+
+
+PAYLOAD_MASK_POLYGONS_SQL = _payload_masks_sql()

@@ -271,3 +271,41 @@ SELECT c.image_path, count(*) AS frames, coalesce(any_value(p.small_boxes), 0) A
        coalesce(any_value(p.medium_boxes), 0) AS medium_boxes,
        coalesce(any_value(p.medium_matched), 0) AS medium_matched
 FROM compared c LEFT JOIN per_path p USING (image_path) GROUP BY c.image_path""")
+
+
+def _polygon_box_agreement_sql() -> str:
+    from veilframe.operators.boxes import BOX_CTES
+    from veilframe.operators.polygons import PAYLOAD_CTES
+    same = ("{a}.image_path = {b}.image_path AND {a}.frame_index IS NOT DISTINCT FROM {b}.frame_index")
+    return f"""WITH {BOX_CTES}, {PAYLOAD_CTES},
+pframes AS (
+  SELECT DISTINCT coalesce(nullif(image_path, ''), json_extract_string(body, '$.input_path')) AS image_path,
+         frame_index, model_name FROM payload_checked WHERE reason = 'valid'
+),
+bframes AS (SELECT DISTINCT image_path, frame_index FROM box_checked WHERE reason = 'valid' AND model_size = 'medium'),
+compared AS (SELECT p.* FROM pframes p WHERE EXISTS (SELECT 1 FROM bframes b WHERE {same.format(a='b', b='p')})),
+polys AS (
+  SELECT r.*, c.model_name FROM polygon_regions r JOIN compared c
+  ON {same.format(a='c', b='r')} AND c.model_name = r.source
+),
+boxes AS (SELECT b.*, c.model_name FROM medium_regions b JOIN compared c ON {same.format(a='c', b='b')}),
+pm AS (
+  SELECT model_name, count(*) AS polygons, count(*) FILTER (WHERE EXISTS (
+    SELECT 1 FROM boxes b WHERE b.model_name = p.model_name AND {same.format(a='b', b='p')}
+    AND {iou_sql('p', 'b')} >= 0.5)) AS polygons_matched
+  FROM polys p GROUP BY model_name
+),
+bm AS (
+  SELECT model_name, count(*) AS boxes, count(*) FILTER (WHERE EXISTS (
+    SELECT 1 FROM polys p WHERE p.model_name = b.model_name AND {same.format(a='b', b='p')}
+    AND {iou_sql('p', 'b')} >= 0.5)) AS boxes_matched
+  FROM boxes b GROUP BY model_name
+),
+fr AS (SELECT model_name, count(*) AS frames FROM compared GROUP BY model_name)
+SELECT fr.model_name, fr.frames, coalesce(pm.polygons, 0) AS polygons,
+       coalesce(pm.polygons_matched, 0) AS polygons_matched, coalesce(bm.boxes, 0) AS boxes,
+       coalesce(bm.boxes_matched, 0) AS boxes_matched
+FROM fr LEFT JOIN pm USING (model_name) LEFT JOIN bm USING (model_name)"""
+
+
+POLYGON_BOX_AGREEMENT_SQL = _polygon_box_agreement_sql()

@@ -118,3 +118,33 @@ FROM frames f LEFT JOIN video_sources v USING (video_id) LEFT JOIN regs r USING
 
 
 FRAME_PREDICTIONS_SQL = _frame_predictions_sql()
+
+
+def _polygon_frame_records_sql() -> str:
+    from veilframe.operators.polygons import PAYLOAD_CTES
+    return f"""WITH {PAYLOAD_CTES},
+keyed AS (
+  SELECT payload_id, reason, frame_index,
+         coalesce(nullif(image_path, ''), json_extract_string(body, '$.input_path')) AS rpath
+  FROM payload_checked
+),
+bad AS (SELECT DISTINCT rpath, frame_index FROM keyed WHERE reason <> 'valid'),
+frames AS (
+  SELECT DISTINCT k.rpath, k.frame_index FROM keyed k WHERE k.reason = 'valid' AND NOT EXISTS (
+    SELECT 1 FROM bad b WHERE b.rpath IS NOT DISTINCT FROM k.rpath AND b.frame_index IS NOT DISTINCT FROM k.frame_index)
+),
+regs AS (
+  SELECT image_path, frame_index,
+         list({{'polygon': list_transform(polygon, lambda p: [p.x, p.y]),
+                'bbox_xyxy': [x_min, y_min, x_max, y_max], 'confidence': confidence, 'source': source,
+                'detector': detector, 'page_index': page_index, 'result_index': result_index,
+                'region_index': region_index}} ORDER BY result_index, payload_id, region_index) AS regions
+  FROM polygon_regions GROUP BY image_path, frame_index
+)
+SELECT f.rpath AS image_path, f.frame_index, CAST(coalesce(len(r.regions), 0) AS INTEGER) AS region_count,
+       CASE WHEN r.regions IS NULL THEN [] ELSE r.regions END AS regions
+FROM frames f LEFT JOIN regs r
+  ON r.image_path IS NOT DISTINCT FROM f.rpath AND r.frame_index IS NOT DISTINCT FROM f.frame_index"""
+
+
+POLYGON_FRAME_RECORDS_SQL = _polygon_frame_records_sql()
