@@ -279,3 +279,55 @@ def mask_fill_value(mask_color: str) -> int:
     if mask_color not in values:
         raise ValueError("mask_color must be 'black' or 'white'")
     return values[mask_color]
+
+
+# --- reference SQL (DuckDB dialect) over the stored tables, used to test the jobs ---
+
+_CHANNELS_SQL = ("CASE {m} WHEN 'L' THEN 1 WHEN 'BGR' THEN 3 WHEN 'RGB' THEN 3 "
+                 "WHEN 'BGRA' THEN 4 WHEN 'RGBA' THEN 4 END")
+
+LOAD_STILL_IMAGES_SQL = f"""WITH stills AS (
+  SELECT DISTINCT ON (frame_id) *, {_CHANNELS_SQL.format(m='mode')} AS channels
+  FROM frame_images WHERE frame_index IS NULL ORDER BY frame_id
+),
+checked AS (
+  SELECT *, coalesce(width > 0 AND height > 0 AND octet_length(pixels) = width * height * channels, false)
+         AS decodable, hex(pixels) AS hx
+  FROM stills
+)
+SELECT image_path, mode, width, height, channels, decodable,
+       CASE WHEN decodable AND channels = 4 THEN
+         len(list_filter(range(octet_length(pixels) // 4), lambda k: substr(hx, 8 * k + 7, 2) <> '00')) = 0
+       ELSE false END AS fully_transparent
+FROM checked"""
+
+DETECT_INK_REGIONS_SQL = f"""WITH frames AS (
+  SELECT DISTINCT ON (frame_id) *, coalesce(mode, CASE WHEN frame_index IS NOT NULL THEN 'BGR' END) AS layout
+  FROM frame_images ORDER BY frame_id
+),
+decodable AS (
+  SELECT *, {_CHANNELS_SQL.format(m='layout')} AS ch, hex(pixels) AS hx FROM frames
+  WHERE width > 0 AND height > 0
+    AND octet_length(pixels) = width * height * {_CHANNELS_SQL.format(m='layout')}
+),
+ink AS (
+  SELECT frame_id, image_path, frame_index, width,
+         list_filter(range(width * height), lambda p:
+           substr(hx, 2 * p * ch + 1, 2 * least(ch, 3)) = repeat('3C', least(ch, 3))) AS pos
+  FROM decodable
+)
+SELECT frame_id, image_path, frame_index,
+       CAST(list_min(list_transform(pos, lambda p: p % width)) AS INTEGER) AS x_min,
+       CAST(list_min(list_transform(pos, lambda p: p // width)) AS INTEGER) AS y_min,
+       CAST(list_max(list_transform(pos, lambda p: p % width)) AS INTEGER) AS x_max,
+       CAST(list_max(list_transform(pos, lambda p: p // width)) AS INTEGER) AS y_max,
+       CAST(len(pos) AS BIGINT) AS ink_pixels, CAST(1.0 AS DOUBLE) AS confidence,
+       [{{'x': CAST(list_min(list_transform(pos, lambda p: p % width)) AS DOUBLE),
+          'y': CAST(list_min(list_transform(pos, lambda p: p // width)) AS DOUBLE)}},
+        {{'x': CAST(list_max(list_transform(pos, lambda p: p % width)) AS DOUBLE),
+          'y': CAST(list_min(list_transform(pos, lambda p: p // width)) AS DOUBLE)}},
+        {{'x': CAST(list_max(list_transform(pos, lambda p: p % width)) AS DOUBLE),
+          'y': CAST(list_max(list_transform(pos, lambda p: p // width)) AS DOUBLE)}},
+        {{'x': CAST(list_min(list_transform(pos, lambda p: p % width)) AS DOUBLE),
+          'y': CAST(list_max(list_transform(pos, lambda p: p // width)) AS DOUBLE)}}] AS polygon
+FROM ink WHERE len(pos) > 0"""
