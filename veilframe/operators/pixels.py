@@ -185,12 +185,6 @@ def detect_ink_regions(frame_images: DataFrame) -> DataFrame:
                         box_polygon("x_min", "y_min", "x_max", "y_max").alias("polygon"))
 
 
-PAINT_SCHEMA = T.StructType([
-    T.StructField("frame_id", T.LongType()), T.StructField("pixels", T.BinaryType()),
-    T.StructField("masked_positions", T.LongType()),
-])
-
-
 def fill_polygon(mask: np.ndarray, vertices) -> None:
     """Set the pixels of a polygon with integer vertices inside ``mask`` (even-odd rule).
 
@@ -222,56 +216,65 @@ def fill_polygon(mask: np.ndarray, vertices) -> None:
             mask[y, int(np.floor(left)):int(np.ceil(right)) + 1] = True
 
 
-def _paint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fill each frame's inclusive mask rectangles with its fill value (alpha to 255)."""
-    arrow_schema = pa.schema([("frame_id", pa.int64()), ("pixels", pa.binary()),
-                              ("masked_positions", pa.int64())])
-    for batch in batches:
-        cols = batch.to_pydict()
-        ids, bufs, counts = [], [], []
-        for i in range(batch.num_rows):
-            w, h, mode = cols["width"][i], cols["height"][i], cols["mode"][i]
-            rects = cols["rects"][i] or []
-            polys = (cols["polygons"][i] or []) if "polygons" in cols else []
-            buf = cols["pixels"][i]
-            if not rects and not polys:
-                ids.append(cols["frame_id"][i])
-                bufs.append(buf)
-                counts.append(0)
-                continue
-            c = MODE_CHANNELS[mode]
-            a = np.frombuffer(buf, dtype=np.uint8).reshape(h, w, c).copy()
-            mask = np.zeros((h, w), dtype=bool)
-            for r in rects:
-                mask[r["y0"]:r["y1"] + 1, r["x0"]:r["x1"] + 1] = True
-            for poly in polys:
-                fill_polygon(mask, poly)
-            a[mask, :COLOUR_SAMPLES[mode]] = cols["fill"][i]
-            if c == 4:
-                a[mask, 3] = 255
-            ids.append(cols["frame_id"][i])
-            bufs.append(a.tobytes())
-            counts.append(int(mask.sum()))
-        yield pa.RecordBatch.from_pydict({"frame_id": ids, "pixels": bufs, "masked_positions": counts},
-                                         schema=arrow_schema)
-
-
-def paint_rects(frames: DataFrame, rects: DataFrame) -> DataFrame:
+def _painter(carry: tuple[str, ...], out_schema: T.StructType):
+    """Fill each frame's mask rectangles and polygons with its fill value (alpha to 255)."""
+    from pyspark.sql.pandas.types import to_arrow_schema
+    arrow_schema = to_arrow_schema(out_schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cols = batch.to_pydict()
+            out = {f.name: [] for f in out_schema.fields}
+            for i in range(batch.num_rows):
+                w, h, mode = cols["width"][i], cols["height"][i], cols["mode"][i]
+                rects = cols["rects"][i] or []
+                polys = (cols["polygons"][i] or []) if "polygons" in cols else []
+                buf = cols["pixels"][i]
+                count = 0
+                if rects or polys:
+                    c = MODE_CHANNELS[mode]
+                    a = np.frombuffer(buf, dtype=np.uint8).reshape(h, w, c).copy()
+                    mask = np.zeros((h, w), dtype=bool)
+                    for r in rects:
+                        mask[r["y0"]:r["y1"] + 1, r["x0"]:r["x1"] + 1] = True
+                    for poly in polys:
+                        fill_polygon(mask, poly)
+                    a[mask, :COLOUR_SAMPLES[mode]] = cols["fill"][i]
+                    if c == 4:
+                        a[mask, 3] = 255
+                    buf, count = a.tobytes(), int(mask.sum())
+                out["frame_id"].append(cols["frame_id"][i])
+                out["pixels"].append(buf)
+                out["masked_positions"].append(count)
+                for k in carry:
+                    out[k].append(cols[k][i])
+            yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
+
+    return run
+
+
+def paint_rects(frames: DataFrame, rects: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Paint per-frame mask rectangles into frame pixels.
 
     ``frames`` has frame_id, width, height, mode, pixels (one row per frame_id);
     ``rects`` has frame_id, ``rects`` (inclusive integer rectangles within the frame),
     optionally ``polygons`` (integer vertex lists within the frame, scan-converted by
-    :func:`fill_polygon`) and ``fill`` (0 or 255).  Frames without rectangles pass through unchanged.  The wide
-    frame rows are shuffled at most once, by frame_id, and only when the mask table is
-    too large to broadcast.
+    :func:`fill_polygon`) and ``fill`` (0 or 255).  Frames without masks pass through
+    unchanged.  ``carry`` names columns of either input to pass through to the output,
+    so callers never join the painted pixels again.  The wide frame rows move at most
+    once, by frame_id, and not at all when the mask table is small enough for the
+    join to be broadcast.  Returns frame_id, pixels, masked_positions and ``carry``.
     """
-    masks = rects.select("frame_id", "rects", "fill",
-                         *(["polygons"] if "polygons" in rects.columns else []))
-    src = (frames.select("frame_id", "width", "height", "mode", "pixels")
-           .join(masks, "frame_id", "left")
+    mask_cols = ["frame_id", "rects", "fill"] + [c for c in ("polygons",) if c in rects.columns]
+    mask_cols += [c for c in carry if c in rects.columns and c not in mask_cols]
+    frame_cols = ["frame_id", "width", "height", "mode", "pixels"]
+    frame_cols += [c for c in carry if c in frames.columns and c not in frame_cols and c not in mask_cols]
+    src = (frames.select(*frame_cols).join(rects.select(*mask_cols), "frame_id", "left")
            .withColumn("fill", F.coalesce(F.col("fill"), F.lit(0))))
-    return src.mapInArrow(_paint, PAINT_SCHEMA)
+    out_schema = T.StructType([
+        T.StructField("frame_id", T.LongType()), T.StructField("pixels", T.BinaryType()),
+        T.StructField("masked_positions", T.LongType())] + [src.schema[c] for c in carry])
+    return src.mapInArrow(_painter(tuple(carry), out_schema), out_schema)
 
 
 def mask_fill_value(mask_color: str) -> int:
