@@ -33,8 +33,8 @@ def _located(df: DataFrame, key: str) -> DataFrame | None:
         return None
 
 
-def drop_copies_of_wide_rows(df: DataFrame, key: str,
-                             broadcast_limit: int = BROADCAST_ID_LIMIT) -> DataFrame:
+def drop_copies_of_wide_rows(df: DataFrame, key: str, broadcast_limit: int = BROADCAST_ID_LIMIT,
+                             ids_from: DataFrame | None = None) -> DataFrame:
     """One row per ``key`` without shuffling the wide columns.
 
     The ids occurring more than once are found from the key column alone (map-side
@@ -43,8 +43,12 @@ def drop_copies_of_wide_rows(df: DataFrame, key: str,
     rows are filtered in the same single scan.  Otherwise, or for DataFrames not read
     from files, rows whose id occurs once pass through where they were read and only
     the repeated rows are shuffled to drop their copies.
+
+    ``ids_from`` is the stored table ``df`` was filtered and projected from; repeats are
+    then found from its key column alone, so the narrow pass never evaluates filters
+    that read wide columns.  Copies are equal rows, so both pass or fail any filter.
     """
-    located = _located(df, key)
+    located = _located(ids_from if ids_from is not None else df, key)
     if located is not None:
         picked = (located.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.min("_at").alias("_keep"))
                   .where(F.col("_n") > 1).select(key, "_keep"))

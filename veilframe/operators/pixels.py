@@ -90,13 +90,14 @@ def decodable_frames(frame_images: DataFrame, video_only: bool | None = None,
     further columns to carry along.
     """
     df = frame_images.where(consistent_buffer())
+    stored = frame_images
     if video_only is True:
         df = df.where(F.col("frame_index").isNotNull())
     elif video_only is False:
         df = df.where(F.col("frame_index").isNull())
     df = df.select("frame_id", "video_id", "image_path", "frame_index", "width", "height",
                    effective_mode().alias("mode"), "pixels", *keep)
-    return drop_copies_of_wide_rows(df, "frame_id")
+    return drop_copies_of_wide_rows(df, "frame_id", ids_from=stored)
 
 
 @F.pandas_udf(T.BinaryType())
