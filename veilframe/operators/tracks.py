@@ -138,3 +138,42 @@ WHERE {iou_sql('a', 'b')} >= 0.5 AND NOT EXISTS (
 
 
 FILL_DETECTION_GAPS_SQL = _fill_gaps_sql()
+
+
+def _track_cte() -> str:
+    from veilframe.operators.boxes import BOX_CTES
+    from veilframe.operators.quality import iou_sql
+    return f"""WITH RECURSIVE {BOX_CTES},
+r AS (
+  SELECT {{'f': frame_index, 'r': result_id, 'd': detection_index}} AS node, *
+  FROM medium_regions WHERE frame_index IS NOT NULL
+),
+links AS (
+  SELECT a.node AS u, b.node AS v FROM r a
+  JOIN r b ON a.image_path = b.image_path AND b.frame_index = a.frame_index + 1
+  WHERE {iou_sql('a', 'b')} >= 0.5
+),
+edges AS (SELECT u, v FROM links UNION SELECT v, u FROM links),
+lab(node, label) USING KEY (node) AS (
+  SELECT node, node FROM r
+  UNION
+  SELECT e.v, min(l.label) FROM lab l JOIN edges e ON e.u = l.node
+  JOIN recurring.lab cur ON cur.node = e.v
+  GROUP BY e.v HAVING min(l.label) < min(cur.label)
+),
+tracked AS (
+  SELECT r.result_id, r.detection_index, r.image_path, r.frame_index, r.confidence,
+         lab.label.r AS track_result_id, CAST(lab.label.d AS INTEGER) AS track_detection_index
+  FROM r JOIN lab USING (node)
+)"""
+
+
+# Label propagation to the smallest (frame_index, result_id, detection_index) of each component.
+TEXT_TRACK_LINKING_SQL = _track_cte() + """
+SELECT result_id, detection_index, image_path, frame_index, track_result_id, track_detection_index FROM tracked"""
+
+TRACK_SUMMARY_SQL = _track_cte() + """
+SELECT track_result_id, track_detection_index, min(image_path) AS image_path, min(frame_index) AS first_frame,
+       max(frame_index) AS last_frame, count(*) AS regions, count(DISTINCT frame_index) AS frames,
+       avg(confidence) AS mean_confidence
+FROM tracked GROUP BY track_result_id, track_detection_index"""

@@ -95,7 +95,11 @@ def upsert_frame_regions(spark: SparkSession, box_detections: DataFrame, base: s
 # --- per-video counts ---------------------------------------------------------------
 
 def merge_video_counts(table: SnapshotTable, batch: DataFrame, region_counts: DataFrame) -> None:
-    """Add the batch's not-yet-seen frames to the per-video counts."""
+    """Add the batch's not-yet-seen frames to the per-video counts.
+
+    Frames are distinct frame indexes; a row without one adds no frame but still
+    counts towards the latest decoding time.
+    """
     frames = (batch.where(F.col("video_id").isNotNull())
               .select("video_id", "image_path", "frame_index", "decoded_at"))
     per_frame = frames.groupBy("video_id", "image_path", "frame_index").agg(F.max("decoded_at").alias("decoded_at"))
@@ -103,7 +107,7 @@ def merge_video_counts(table: SnapshotTable, batch: DataFrame, region_counts: Da
     new = per_frame if seen is None else per_frame.join(seen, ["video_id", "frame_index"], "left_anti")
     added = (new.join(region_counts, ["image_path", "frame_index"], "left")
              .groupBy("video_id")
-             .agg(F.count(F.lit(1)).alias("frames"),
+             .agg(F.count("frame_index").alias("frames"),
                   F.coalesce(F.sum("regions"), F.lit(0)).cast("long").alias("text_regions")))
     latest = per_frame.groupBy("video_id").agg(F.max("decoded_at").alias("last_decoded_at"))
     delta = (latest.join(added, "video_id", "left")
