@@ -47,20 +47,20 @@ def consistent_buffer(width="width", height="height", mode="mode", pixels="pixel
             & F.coalesce(F.octet_length(pixels) == F.col(width) * F.col(height) * ch, F.lit(False)))
 
 
-@F.pandas_udf(T.BooleanType())
-def _all_alpha_zero(pixels: pd.Series) -> pd.Series:
-    out = []
-    for buf in pixels:
-        a = np.frombuffer(buf, dtype=np.uint8)
-        out.append(bool(a.size >= 4 and a.size % 4 == 0 and not a[3::4].any()))
-    return pd.Series(out, dtype=bool)
+def all_alpha_zero(pixels: str = "pixels") -> F.Column:
+    """True when every fourth byte (the alpha sample of a 4-channel buffer) is 0.
+
+    Evaluated in the JVM: the buffer's hex text is matched against whole 4-byte groups
+    ending in ``00``.
+    """
+    return F.hex(F.col(pixels)).rlike("^([0-9A-F]{6}00)*$")
 
 
 def load_still_images(frame_images: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Still images with layout checks, and the undecodable ones.
 
-    Returns (report, undecodable).  Only 4-channel decodable buffers are sent to Python
-    for the transparency check; everything else is JVM expressions.
+    Returns (report, undecodable).  Every check, the transparency of 4-channel buffers
+    included, is a JVM expression.
     """
     images = frame_images.where(F.col("frame_index").isNull())
     ch = channels_of()
@@ -69,7 +69,7 @@ def load_still_images(frame_images: DataFrame) -> tuple[DataFrame, DataFrame]:
     report = images.select(
         "frame_id", "image_path", "mode", "width", "height", ch.alias("channels"),
         ok.alias("decodable"),
-        F.when(four, _all_alpha_zero(F.col("pixels"))).otherwise(F.lit(False)).alias("fully_transparent"),
+        F.when(four, all_alpha_zero()).otherwise(F.lit(False)).alias("fully_transparent"),
     ).dropDuplicates(["frame_id"])
     return report.drop("frame_id"), report.where(~F.col("decodable"))
 
