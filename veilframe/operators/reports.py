@@ -300,8 +300,12 @@ def result_delay_quantiles(box_detections: DataFrame) -> DataFrame:
                     F.col("q")[2].alias("p99")))
 
 
-def distinct_text_frames_per_site(box_detections: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per site: estimated distinct video frames with text (HyperLogLog++, ~1% error)."""
+def distinct_text_frames_per_site(box_detections: DataFrame, rsd: float = 0.005) -> DataFrame:
+    """Per site: estimated distinct video frames with text.
+
+    HyperLogLog++ sketches merged per site; a relative standard deviation of 0.5% keeps
+    the estimate well within 3% (six deviations) for a few tens of kilobytes per site.
+    """
     checked = check_box_results(distinct_box_results(
         box_detections.where(F.col("frame_index").isNotNull()),
         columns=["result_id", "image_path", "frame_index", "model_size", "xyxy", "confidence", "class_id"]))
