@@ -306,9 +306,10 @@ def distinct_text_frames_per_site(box_detections: DataFrame, rsd: float = 0.005)
     HyperLogLog++ sketches merged per site; a relative standard deviation of 0.5% keeps
     the estimate well within 3% (six deviations) for a few tens of kilobytes per site.
     """
-    checked = check_box_results(distinct_box_results(
-        box_detections.where(F.col("frame_index").isNotNull()),
-        columns=["result_id", "image_path", "frame_index", "model_size", "xyxy", "confidence", "class_id"]))
+    # redelivered copies are equal rows and hash to the same frame, so the sketch needs
+    # no deduplicating shuffle: only partial sketches move between tasks
+    checked = check_box_results(box_detections.where(F.col("frame_index").isNotNull())
+                                .select("image_path", "frame_index", "xyxy", "confidence", "class_id"))
     with_text = checked.where((F.col("check") == VALID) & F.exists("class_id", lambda c: c == 0))
     frame_hash = F.xxhash64("image_path", "frame_index")
     return (with_text.select(site_of("image_path").alias("site"), frame_hash.alias("h"))
