@@ -216,3 +216,9 @@ def test_slanted_polygon_region_is_painted_by_scanlines(spark):
     painted = (a == 0).all(axis=2)
     assert painted[0, 0] and painted[9, 5] and painted[0, 9] and not painted[9, 0] and not painted[9, 9]
     assert row.masked_positions == int(painted.sum()) < 100
+
+
+def test_empty_and_single_point_polygons_do_not_fail(spark):
+    df = spark.createDataFrame([([],), ([{"x": 1.0, "y": 2.0}],)], f"polygon {POLYGON.simpleString()}")
+    got = [r.g for r in df.select(expand_polygon("polygon", 2.0, 0.25).alias("g")).collect()]
+    assert got[0] == [] and [(p.x, p.y) for p in got[1]] == [(1.0, 2.0)]

@@ -53,8 +53,10 @@ def vertex_centroid(polygon) -> Column:
         F.struct(F.lit(0.0).alias("x"), F.lit(0.0).alias("y")),
         lambda acc, p: F.struct((acc["x"] + p["x"]).alias("x"), (acc["y"] + p["y"]).alias("y")),
     )
-    n = F.size(poly).cast("double")
-    return F.struct((total["x"] / n).alias("x"), (total["y"] / n).alias("y"))
+    n = F.size(poly)
+    # an empty polygon has no mean (null), so it stays empty instead of dividing by zero
+    return F.when(n > 0, F.struct((total["x"] / n.cast("double")).alias("x"),
+                                  (total["y"] / n.cast("double")).alias("y")))
 
 
 def expand_polygon(polygon, pixels: float | Column = 0.0, ratio: float | Column = 0.0) -> Column:
