@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from veilframe.functions.geometry import rect_area
-from veilframe.functions.times import delay_seconds, safe_ratio, utc_day, utc_hour
+from veilframe.functions.times import delay_seconds, utc_day, utc_hour
 from veilframe.operators.boxes import (BOX_CTES, VALID, box_regions, check_box_results,
                                        distinct_box_results, text_regions)
 from veilframe.operators.frames import region_counts_per_frame, site_of, video_frames
