@@ -55,12 +55,25 @@ def _keyed(df: DataFrame) -> DataFrame:
             .withColumn("fk_still", F.col("frame_index").isNull()))
 
 
-def merge_frame_regions(table: SnapshotTable, batch: DataFrame) -> None:
-    """Replace a frame's regions when a newer valid result for it arrives."""
-    checked = check_box_results(distinct_box_results(
-        batch, columns=["result_id", "image_path", "frame_index", "model_size", "xyxy",
-                        "confidence", "class_id", "received_at"]))
-    valid = _keyed(checked.where(F.col("check") == VALID))
+MERGE_COLUMNS = ["result_id", "image_path", "frame_index", "model_size", "xyxy",
+                 "confidence", "class_id", "received_at"]
+
+
+def checked_results(box_detections: DataFrame) -> DataFrame:
+    """Results deduplicated and checked once, with their UTC arrival day."""
+    return (check_box_results(distinct_box_results(box_detections, columns=MERGE_COLUMNS))
+            .withColumn("arrival_day", utc_day("received_at")))
+
+
+def merge_frame_regions(table: SnapshotTable, batch: DataFrame, checked: bool = False) -> None:
+    """Replace a frame's regions when a newer valid result for it arrives.
+
+    ``batch`` holds raw results, or, with ``checked=True``, rows of
+    :func:`checked_results` (copies already dropped, checks already made).
+    """
+    if not checked:
+        batch = check_box_results(distinct_box_results(batch, columns=MERGE_COLUMNS))
+    valid = _keyed(batch.where(F.col("check") == VALID).select(*MERGE_COLUMNS, "check"))
     rank = F.struct("received_at", "result_id")
     incoming = valid.groupBy(*KEY).agg(F.max_by(F.struct("result_id", "received_at"), rank).alias("w")) \
         .select(*KEY, F.col("w.result_id").alias("result_id"), F.col("w.received_at").alias("received_at"))
@@ -87,8 +100,11 @@ def merge_frame_regions(table: SnapshotTable, batch: DataFrame) -> None:
 def upsert_frame_regions(spark: SparkSession, box_detections: DataFrame, base: str) -> DataFrame:
     """Region table after merging the results of each UTC arrival day in order."""
     table = SnapshotTable(spark, base)
+    # copies are equal rows, so they arrive on the same day: deduplicating and checking
+    # once, then slicing by day, gives each day's batch with one shuffle in all
+    checked = checked_results(box_detections).checkpoint(eager=True)
     for day in batch_days(box_detections, "received_at"):
-        merge_frame_regions(table, box_detections.where(utc_day("received_at") == F.lit(day)))
+        merge_frame_regions(table, checked.where(F.col("arrival_day") == F.lit(day)), checked=True)
     return table.read("regions")
 
 
