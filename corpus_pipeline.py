@@ -22,9 +22,13 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates; a repeated row stays once."""
+    """Keep the first document of each group of near duplicates; a repeated row stays once.
+
+    Documents without an id belong to no group and all stay.
+    """
     kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    first = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return first.select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
