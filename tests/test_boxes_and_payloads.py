@@ -128,3 +128,10 @@ def test_payload_quarantine_lists_reason(spark):
     q = ingest_polygon_payloads(payloads_df(spark, ['{"res": null}', "{}"])).quarantine
     assert [(r.payload_id, r.reason) for r in q.collect()] == [(0, "null_body")]
     assert q.where(F.col("reason") == "valid").count() == 0
+
+
+def test_payload_text_is_parsed_strictly(spark):
+    """Made-up payloads that a lenient parser would accept."""
+    body = '{"dt_polys": [[[0, 0], [3, 0], [3, 2]]], "dt_scores": [0.5]}'
+    assert checks(spark, [body.replace('"', "'"), body + " and more", '{"res": "{}"}', '{"dt_polys": "[]", "dt_scores": []}', body]) == [
+        "not_json", "not_json", "null_body", "bad_type", "valid"]

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import assert_same_rows, duckdb_rows
 from tests.conftest import tables
 from veilframe.functions.times import utc_day
 from veilframe.operators.boxes import ingest_box_results
@@ -17,7 +19,7 @@ from veilframe.streaming import box_stream
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
 def test_merging_a_day_twice_changes_nothing(spark, scratch):
@@ -49,8 +51,9 @@ def _land(src: str, landing: str, parts: list[tuple[int, int]]):
             os.utime(path, (1_700_000_000 + k, 1_700_000_000 + k))
 
 
-def test_stream_restart_neither_loses_nor_repeats(spark, scratch):
-    src = f"{tables('sf0.01')}/box_detections.parquet"
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_stream_restart_neither_loses_nor_repeats(spark, scratch, scale):
+    src = f"{tables(scale)}/box_detections.parquet"
     n = pq.read_metadata(src).num_rows
     cuts = [(0, n // 3), (n // 3, 2 * n // 3), (2 * n // 3, n)]
     landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
@@ -68,4 +71,11 @@ def test_stream_restart_neither_loses_nor_repeats(spark, scratch):
     box_stream.stream_late_results(spark, landing, alerts_out, alerts_ckpt)
     box_stream.stream_late_results(spark, landing, alerts_out, alerts_ckpt)
     alerts = box_stream.read_late_alerts(spark, alerts_out)
-    assert alerts.count() == alerts.select("result_id").distinct().count()
+    names, rows = duckdb_rows(tables(scale), box_stream.STREAM_LATE_RESULTS_SQL)
+    assert_same_rows(alerts.collect(), alerts.columns, names, rows)
+
+    counts_out, counts_ckpt = f"{scratch}/counts", f"{scratch}/counts-ckpt"
+    box_stream.stream_region_counts_by_minute(spark, landing, counts_out, counts_ckpt)
+    counts = box_stream.read_minute_counts(spark, counts_out)
+    names, rows = duckdb_rows(tables(scale), box_stream.STREAM_REGION_COUNTS_BY_MINUTE_SQL)
+    assert_same_rows(counts.collect(), counts.columns, names, rows)

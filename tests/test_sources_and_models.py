@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import struct
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
+import pytest
 
 from veilframe.operators.inference import InkBoxModel, InkPolygonModel, detect_boxes, detect_polygons, detect_regions
 from veilframe.plans.redaction import redact_images
@@ -83,9 +85,44 @@ def test_any_detector_is_called_once_per_frame(spark):
 
 
 def test_redact_images_with_a_model(spark):
-    images, regions = redact_images(_ink_frames(spark), InkBoxModel, mask_color="white")
+    images, regions, withheld = redact_images(_ink_frames(spark), InkBoxModel, mask_color="white")
     out = {r.image_path: r for r in images.collect()}
     assert out["ink.png"].region_count == 1 and out["ink.png"].masked_pixels == 8
     a = np.frombuffer(out["ink.png"].pixels, np.uint8).reshape(6, 8, 3)
     assert (a[2:4, 1:5] == 255).all() and (a[0, 0] == 200).all()
     assert out["blank.png"].region_count == 0 and out["blank.png"].masked_pixels == 0
+    assert withheld.count() == 0
+
+
+class HalfBadBoxModel:
+    """A test model that gives one good and one inverted box for images with ink."""
+
+    def __init__(self, **_):
+        pass
+
+    def predict(self, image, threshold=0.5):
+        boxes = [[1.0, 1.0, 3.0, 3.0], [5.0, 1.0, 2.0, 3.0]] if (image == 60).any() else []
+        return {"xyxy": boxes, "confidence": [0.9] * len(boxes), "class_id": [0] * len(boxes)}
+
+
+def test_an_image_with_invalid_model_output_is_withheld(spark):
+    images, _, withheld = redact_images(_ink_frames(spark), HalfBadBoxModel)
+    assert [r.image_path for r in images.collect()] == ["blank.png"]
+    assert [(r.frame_id, r.image_path) for r in withheld.collect()] == [(1, "ink.png")]
+    with pytest.raises(Exception, match="invalid detector output for frame 1"):
+        detect_boxes(_ink_frames(spark), HalfBadBoxModel).collect()
+
+
+class ResultOnlyPolygonModel:
+    """A test model whose results carry their body in ``res`` alone."""
+
+    def __init__(self, **_):
+        pass
+
+    def predict(self, image, batch_size=1):
+        return [SimpleNamespace(res={"dt_polys": [[[0, 0], [3, 0], [3, 2]]], "dt_scores": [0.5]})]
+
+
+def test_polygon_results_with_res_only(spark):
+    found = detect_polygons(_ink_frames(spark), ResultOnlyPolygonModel).collect()
+    assert sorted((r.payload_id, r.x_max, r.y_max) for r in found) == [(1, 3.0, 2.0), (2, 3.0, 2.0)]

@@ -22,10 +22,11 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from veilframe.functions.geometry import polygon_bounds
-from veilframe.operators.boxes import box_regions, check_box_results
+from veilframe.operators.boxes import VALID, box_regions, check_box_results
 from veilframe.operators.pixels import frame_array, ink_extent
 from veilframe.operators.polygons import parse_payloads, polygon_regions
 from veilframe.schemas import DEFAULT_POLYGON_MODEL
@@ -103,12 +104,19 @@ def detect_boxes(frames: DataFrame, factory: Callable, model_size: str = "medium
                  model_kwargs: dict | None = None) -> DataFrame:
     """Run a box model on every frame and normalise its output into text regions.
 
-    ``result_id`` of each region is the frame's ``frame_id``.  Outputs that fail the
-    stored-result checks yield no region; use :func:`raw_box_results` with
-    :func:`veilframe.operators.boxes.check_box_results` to see them.
+    ``result_id`` of each region is the frame's ``frame_id``.  Output that fails the
+    stored-result checks ends the job, since a frame without regions would pass for one
+    without text; use :func:`raw_box_results` with
+    :func:`veilframe.operators.boxes.check_box_results` to handle it row by row.
     """
     raw = raw_box_results(frames, factory, model_size, threshold, model_kwargs)
-    return box_regions(check_box_results(raw, text_class_id), text_class_id)
+    return box_regions(all_valid(check_box_results(raw, text_class_id), "result_id"), text_class_id)
+
+
+def all_valid(checked: DataFrame, frame: str) -> DataFrame:
+    """The same rows; reading one whose ``check`` isn't ``valid`` raises an error."""
+    failure = F.concat(F.lit("invalid detector output for frame "), F.coalesce(F.col(frame).cast("string"), F.lit("?")), F.lit(": "), F.col("check"))
+    return checked.withColumn("check", F.when(F.col("check") == VALID, F.col("check")).otherwise(F.raise_error(failure).cast("string")))
 
 
 def raw_polygon_payloads(frames: DataFrame, factory: Callable, model_name: str = DEFAULT_POLYGON_MODEL,
@@ -125,7 +133,7 @@ def raw_polygon_payloads(frames: DataFrame, factory: Callable, model_name: str =
         for row in _rows(batches):
             image = frame_array(row["pixels"], row["width"], row["height"], row["mode"])
             for k, result in enumerate(model.predict(image, batch_size=batch_size)):
-                body = _field(result, "json") if not isinstance(result, dict) else result
+                body = result if isinstance(result, dict) else _field(result, "json") or {"res": _field(result, "res")}
                 for key, v in (("payload_id", row["frame_id"]), ("image_path", row["image_path"]),
                                ("frame_index", row["frame_index"]), ("result_index", k),
                                ("model_name", model_name),
@@ -138,9 +146,12 @@ def raw_polygon_payloads(frames: DataFrame, factory: Callable, model_name: str =
 
 def detect_polygons(frames: DataFrame, factory: Callable, model_name: str = DEFAULT_POLYGON_MODEL,
                     batch_size: int = 1, **options) -> DataFrame:
-    """Run a polygon model on every frame and normalise its output into text regions."""
+    """Run a polygon model on every frame and normalise its output into text regions.
+
+    Invalid output ends the job, as in :func:`detect_boxes`.
+    """
     raw = raw_polygon_payloads(frames, factory, model_name, batch_size, **options)
-    return polygon_regions(parse_payloads(raw))
+    return polygon_regions(all_valid(parse_payloads(raw), "payload_id"))
 
 
 REGION_SCHEMA = T.StructType([

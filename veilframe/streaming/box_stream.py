@@ -1,11 +1,11 @@
 """Structured Streaming jobs over box results as they arrive.
 
-Results are read as a file stream in stored (arrival) order.  Redeliveries are equal
-rows, so they share ``received_at`` and ``emitted_at``; deduplication keys include an
-event-time column under a watermark, which lets Spark evict old keys from state while
-still dropping every copy.  Sinks are exactly-once across restarts: the file sink
-commits through its own log, and ``foreachBatch`` writers overwrite one folder per
-micro-batch id, so a replayed batch replaces its own output.
+Results are read as a file stream in stored (arrival) order.  However late a result
+arrives, it counts, and however often it is delivered, it counts once: the ids seen so far
+are kept in RocksDB state on disk, with no watermark that would drop late rows or forget
+ids.  Sinks are exactly-once across restarts: the file sink commits through its own log,
+and ``foreachBatch`` writers overwrite one folder per micro-batch id, so a replayed batch
+replaces its own output.
 """
 
 from __future__ import annotations
@@ -14,10 +14,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from veilframe.operators.boxes import RAW_BOX_COLUMNS, VALID, box_check, box_regions
 from veilframe.functions.times import delay_seconds
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STREAM_COLUMNS = RAW_BOX_COLUMNS + ["emitted_at", "received_at"]
 
 
@@ -37,17 +40,29 @@ def read_box_stream(spark: SparkSession, path: str, files_per_trigger: int = 1)
     return reader.parquet(folder).select(*STREAM_COLUMNS)
 
 
-def stream_box_results(spark: SparkSession, source: str, out: str, checkpoint: str,
-                       late_bound: str = "3 days") -> None:
+def first_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """Each result once, from its first delivery."""
+    return read_box_stream(spark, path).dropDuplicates(["result_id"])
+
+
+def run_available(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
+    """Process what has arrived, with state kept on disk, and stop."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
+def stream_box_results(spark: SparkSession, source: str, out: str, checkpoint: str) -> None:
     """Validate and normalise results as they arrive into ``out/regions`` and ``out/quarantine``.
 
     Runs until the available input is processed; rerunning with the same checkpoint
     resumes where the previous run stopped, without losing or repeating rows.
     """
-    stream = (read_box_stream(spark, source)
-              .withWatermark("received_at", late_bound)
-              .dropDuplicates(["result_id", "received_at"])
-              .withColumn("check", box_check(0)))
+    stream = first_deliveries(spark, source).withColumn("check", box_check(0))
 
     def write(df: DataFrame, folder: str) -> None:
         df = df.persist()
@@ -60,64 +75,46 @@ def stream_box_results(spark: SparkSession, source: str, out: str, checkpoint: s
     def route(df: DataFrame, epoch: int) -> None:
         write(df, f"{out}/batches/epoch={epoch:010d}")
 
-    (stream.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint)
-     .trigger(availableNow=True).start().awaitTermination())
+    run_available(spark, stream.writeStream.foreachBatch(route), checkpoint)
 
 
 def read_stream_regions(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/batches/*/regions")
 
 
-def stream_region_counts_by_minute(spark: SparkSession, source: str, out: str, checkpoint: str,
-                                   late_bound: str = "3 days") -> None:
-    """Running per-minute counts of results, invalid results and text regions.
+def stream_region_counts_by_minute(spark: SparkSession, source: str, out: str, checkpoint: str) -> None:
+    """Per-minute counts of results, invalid results and text regions, by emission time.
 
-    Event time is ``emitted_at``; rows up to ``late_bound`` behind the newest event time
-    still count.  Each micro-batch writes the windows it updated; the current value of a
-    window is its row from the latest batch.
+    Each micro-batch writes the counts of its own new results; a minute's value is their
+    sum, so results may arrive at any time after they were emitted.
     """
-    stream = (read_box_stream(spark, source)
-              .withWatermark("emitted_at", late_bound)
-              .dropDuplicates(["result_id", "emitted_at"])
-              .withColumn("check", box_check(0)))
+    stream = first_deliveries(spark, source).withColumn("check", box_check(0))
     valid = F.col("check") == VALID
     regions = F.when(valid, F.size(F.filter("class_id", lambda c: c == 0))).otherwise(F.lit(0))
-    counts = (stream.groupBy(F.window("emitted_at", "1 minute").alias("w"), "model_size")
-              .agg(F.count(F.lit(1)).alias("results"),
-                   F.sum((~valid).cast("long")).alias("invalid_results"),
-                   F.sum(regions.cast("long")).alias("text_regions"))
-              .select(F.col("w.start").alias("window_start"), "model_size", "results",
-                      "invalid_results", "text_regions"))
 
     def route(df: DataFrame, epoch: int) -> None:
-        df.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("overwrite") \
-            .parquet(f"{out}/updates/epoch={epoch:010d}")
+        (df.groupBy(F.date_trunc("minute", "emitted_at").alias("window_start"), "model_size")
+         .agg(F.count(F.lit(1)).alias("results"), F.sum((~valid).cast("long")).alias("invalid_results"),
+              F.sum(regions.cast("long")).alias("text_regions"))
+         .write.mode("overwrite").parquet(f"{out}/updates/epoch={epoch:010d}"))
 
-    (counts.writeStream.outputMode("update").foreachBatch(route)
-     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
+    run_available(spark, stream.writeStream.foreachBatch(route), checkpoint)
 
 
 def read_minute_counts(spark: SparkSession, out: str) -> DataFrame:
-    """The latest value of every (window, model size) written by the counting stream."""
-    updates = spark.read.parquet(f"{out}/updates")
-    latest = F.max_by(F.struct("results", "invalid_results", "text_regions"), F.col("epoch"))
-    return (updates.groupBy("window_start", "model_size").agg(latest.alias("v"))
-            .select("window_start", "model_size", "v.results", "v.invalid_results", "v.text_regions"))
+    """The sums of what all micro-batches counted for each minute and model size."""
+    counts = ("results", "invalid_results", "text_regions")
+    return spark.read.parquet(f"{out}/updates").groupBy("window_start", "model_size").agg(*(F.sum(c).alias(c) for c in counts))
 
 
 def stream_late_results(spark: SparkSession, source: str, out: str, checkpoint: str,
-                        late_after_seconds: float = 600.0, late_bound: str = "3 days") -> None:
+                        late_after_seconds: float = 600.0) -> None:
     """Append one alert per result that arrived more than ``late_after`` after emission."""
-    stream = (read_box_stream(spark, source)
-              .withWatermark("received_at", late_bound)
-              .dropDuplicates(["result_id", "received_at"]))
-    alerts = (stream.withColumn("delay_seconds", delay_seconds())
+    alerts = (first_deliveries(spark, source).withColumn("delay_seconds", delay_seconds())
               .where(F.col("delay_seconds") > late_after_seconds)
               .select("result_id", "image_path", "frame_index", "model_size", "emitted_at",
                       "received_at", "delay_seconds"))
-    (alerts.writeStream.format("parquet").option("path", f"{out}/alerts")
-     .option("checkpointLocation", checkpoint).outputMode("append")
-     .trigger(availableNow=True).start().awaitTermination())
+    run_available(spark, alerts.writeStream.format("parquet").option("path", f"{out}/alerts").outputMode("append"), checkpoint)
 
 
 def read_late_alerts(spark: SparkSession, out: str) -> DataFrame:
