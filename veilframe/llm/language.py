@@ -78,12 +78,12 @@ def fit_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text",
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32))
     rows.sort(key=lambda row: (row["lang"], row["bits"]))
-    vectors = _scaled(np.unpackbits(np.frombuffer(b"".join(row["bits"] for row in rows), np.uint8)).reshape(len(rows), BUCKETS))
-    marks = vectors[np.random.default_rng(0).permutation(len(vectors))[:landmarks]]
+    packed = np.frombuffer(b"".join(row["bits"] for row in rows), np.uint8).reshape(len(rows), -1)
+    marks = _scaled(np.unpackbits(packed[np.random.default_rng(0).permutation(len(rows))[:landmarks]], axis=1))
     values, axes = np.linalg.eigh(marks @ marks.T)
     kept = values > 1e-4 * values[-1]
     basis = marks.T @ (axes[:, kept] / np.sqrt(values[kept]))
-    near = vectors @ basis
+    near = np.concatenate([_scaled(np.unpackbits(packed[i:i + BLOCK_TEXTS], axis=1)) @ basis for i in range(0, len(rows), BLOCK_TEXTS)])
     target = np.where([[row["lang"] == one for one in languages] for row in rows], 1.0, -1.0)
     beta = np.linalg.solve(near.T @ near + ridge * np.eye(near.shape[1]), near.T @ target)
     return LanguageModel(languages, (basis @ beta).astype(np.float32))
