@@ -2,9 +2,9 @@
 
 Texts with equal shingle sets form a class and are compared once.  A band is a run of hash
 minima; texts that agree on one share a bucket.  Buckets aren't paired out: each member is
-compared with one member chosen by a hash that differs from bucket to bucket, so that a
-group is tied together through several texts.  Members of a bucket that are still in
-different groups after that are compared with each other.
+compared with the bucket's hub, the member most like the others.  Two members that are still
+in different groups after that can only be linked if they differ from the hub in the same
+shingles, so they are found by a join on these differences.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from veilframe.llm.components import connected_components
@@ -85,6 +85,37 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc", "n_shingles", "set_a", "set_b", "signature", "bands"])
 
 
+def _differences(percent: int):
+    """Shingles that only one of a text and its hub has, and what a link of the text takes.
+
+    Sets x and y are linked if (100 + percent) times the number of shingles in which they
+    differ is at most (100 - percent) * (|x| + |y|).  With X and Y their differences from the
+    hub, they differ in |X| + |Y| - 2 |X & Y|.  So x and y are linked if X and Y have at least
+    (excess(x) + excess(y)) / (2 * (100 + percent)) shingles in common, where excess(x) is
+    (100 + percent) * |X| - (100 - percent) * |x|.  ``far`` texts aren't linked to the hub.
+    """
+
+    def differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for half in slices(batch, "text_a"):
+                for part in slices(half, "text_b"):
+                    n = part.num_rows
+                    (found, text), (others, other) = (shingles(part.column(f"text_{side}")) for side in "ab")
+                    found, text, of_hub = np.append(found, others), np.append(text, other), np.repeat([False, True], [len(found), len(others)])
+                    keys = mix(found + mix(text.astype(np.uint64)))
+                    first = np.concatenate([np.unique(keys[~of_hub], return_index=True)[1], np.count_nonzero(~of_hub) + np.unique(keys[of_hub], return_index=True)[1]])
+                    own, hub = (np.bincount(text[first][of_hub[first] == side], minlength=n) for side in (False, True))
+                    _, at, times = np.unique(keys[first], return_index=True, return_counts=True)
+                    single = first[at[times == 1]]
+                    found, text = found[single], text[single]
+                    excess = (100 + percent) * np.bincount(text, minlength=n) - (100 - percent) * own
+                    far = excess > (100 - percent) * hub
+                    yield pa.record_batch([*(part.column(name).take(pa.array(text)) for name in ("b", "a", "group")), found.view(np.int64), excess[text], pa.array(far[text])],
+                                          ["hub", "doc", "group", "shingle", "excess", "far"])
+
+    return differences
+
+
 def _confirm(percent: int):
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,9 +148,12 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT, key: str =
     classes = stored(filled.groupBy("set_a", "set_b").agg(F.min("doc").alias("class")), "classes")
     firsts = filled.join(classes, ["set_a", "set_b"]).where(F.col("doc") == F.col("class")).dropDuplicates(["doc"])
     places = firsts.select("doc", F.explode("bands").alias("bucket"))
-    # One member of each bucket, chosen by a hash that mixes in the bucket.
-    chosen = places.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("bucket", "doc"), "doc")).alias("least"), F.count("*").alias("n")).where("n > 1")
-    shared = stored(places.join(chosen.select("bucket", F.col("least.doc").alias("hub")), "bucket"), "buckets")
+    # The hub of a bucket is its member with the most company over all its buckets: the text most like the others.
+    sizes = places.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    crowded = stored(places.join(sizes, "bucket"), "crowded-buckets")
+    company = crowded.groupBy("doc").agg(F.sum("n").alias("company"))
+    hubs = crowded.join(company, "doc").groupBy("bucket").agg(F.max_by("doc", F.struct("company", F.xxhash64("doc"))).alias("hub"))
+    shared = stored(crowded.join(hubs, "bucket").select("bucket", "doc", "hub"), "buckets")
     needed = shared.select(F.col("doc").alias("_doc")).distinct()
     candidates = stored(texts.join(needed, "_doc", "left_semi").dropDuplicates(["_doc"]).join(
         signed.select(F.col("doc").alias("_doc"), "signature").dropDuplicates(["_doc"]), "_doc"), "candidates")
@@ -151,11 +185,26 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT, key: str =
     links = links.unionByName(confirmed(apart(pairs, groups)))
     groups = connected_components(links)
     # Last, members of one bucket that are still in different groups.
-    grouped = shared.join(groups.withColumnRenamed("node", "doc"), "doc", "left").select("bucket", "doc", F.coalesce("component", "doc").alias("group"))
+    grouped = shared.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn("group", F.coalesce("component", "doc"))
     split = grouped.groupBy("bucket").agg(F.min("group").alias("x"), F.max("group").alias("y"), F.count("*").alias("n")).where("x <> y and n > 2")
-    split = stored(grouped.join(split.select("bucket"), "bucket"), "split-buckets")
-    across = split.withColumnsRenamed({"doc": "a", "group": "x"}).join(split.withColumnsRenamed({"doc": "b", "group": "y"}), "bucket").where("x < y")
-    more = confirmed(agreeing(across.select("a", "b")).join(pairs.select("a", "b"), ["a", "b"], "left_anti"))
+    members = grouped.join(split.select("bucket"), "bucket").where("doc <> hub").select(F.col("doc").alias("a"), F.col("hub").alias("b"), "group").distinct()
+    differing = stored(sides(members, "_text").mapInArrow(_differences(percent), "hub long, doc long, group long, shingle long, excess long, far boolean"), "differences")
+    spread = differing.groupBy("hub", "shingle").agg(F.count("*").alias("n"))
+    least = differing.where("far").groupBy("hub").agg(F.min("excess").alias("least"))
+    own = Window.partitionBy("hub", "doc")
+    least = differing.where("far").groupBy("hub").agg(F.min("excess").alias("least"))
+    own = Window.partitionBy("hub", "doc")
+    ranked = (differing.join(spread, ["hub", "shingle"]).join(least, "hub").withColumn("later", F.count("*").over(own) - F.row_number().over(own.orderBy("n", "shingle")))
+              .where("n > 1").select("hub", "shingle", "far", "least", F.struct("doc", "group", "excess", "later").alias("one")))
+
+    def needed_in_common(excess: Column, other: Column) -> Column:
+        return F.greatest(F.lit(1), F.ceil((excess + other) / (2 * (100 + percent))))
+
+    # The rarest difference that two linked texts share leaves enough later ones in both for the rest.
+    probing = ranked.where(F.col("one.later") + 1 >= needed_in_common(F.col("one.excess"), F.col("least"))).select("hub", "shingle", F.col("one").alias("a"))
+    across = probing.join(ranked.where("far").select("hub", "shingle", F.col("one").alias("b")), ["hub", "shingle"]).where(
+        (F.col("a.group") != F.col("b.group")) & (F.least("a.later", "b.later") + 1 >= needed_in_common(F.col("a.excess"), F.col("b.excess")))).select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b"))
+    more = confirmed(agreeing(across).join(pairs.select("a", "b"), ["a", "b"], "left_anti"))
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
     classes = classes.join(groups.withColumnRenamed("node", "class"), "class", "left").select("set_a", "set_b", F.coalesce("component", "class").alias("component_id"))
