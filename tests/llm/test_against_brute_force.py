@@ -44,7 +44,8 @@ def crc(ids):
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
 
-def test_near_duplicates(docs):
+def linked_groups(docs):
+    """Rows expected of near_duplicates, by comparing all texts with each other."""
     rows = docs.select("doc_id", "text").collect()
     sets = []
     for row in rows:
@@ -63,8 +64,34 @@ def test_near_duplicates(docs):
                 x, y = root(rows[i].doc_id), root(rows[j].doc_id)
                 group[max(x, y)] = min(x, y)
     # A repeated key joins no groups through its other text in this table.
-    want = sorted(((r.doc_id, len(s), root(r.doc_id) if s else r.doc_id, (root(r.doc_id) if s else r.doc_id) == r.doc_id) for r, s in zip(rows, sets)), key=repr)
-    assert rows_of(near_duplicates.near_duplicates(docs), "doc_id", "n_shingles", "component_id", "kept") == want
+    return sorted(((r.doc_id, len(s), root(r.doc_id) if s else r.doc_id, (root(r.doc_id) if s else r.doc_id) == r.doc_id) for r, s in zip(rows, sets)), key=repr)
+
+
+def grouped(docs):
+    return rows_of(near_duplicates.near_duplicates(docs), "doc_id", "n_shingles", "component_id", "kept")
+
+
+def test_near_duplicates(docs):
+    assert grouped(docs) == linked_groups(docs)
+
+
+def test_near_duplicates_that_their_hub_is_unlike(spark):
+    """Copies of one made-up text with changed words; some are linked only to copies with the same changes."""
+    draw = np.random.default_rng(3)
+    texts = []
+    for family in range(30):
+        shared = draw.choice(120, draw.integers(0, 5), replace=False)
+        for copy in range(6):
+            words = [f"w{i}" for i in range(120)]
+            for at in shared:
+                words[at] = f"family{family}"
+            for at in draw.choice(120, draw.integers(0, 3), replace=False):
+                words[at] = f"copy{family}x{copy}"
+            texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want = linked_groups(docs)
+    assert 1 < len({row[2] for row in want}) < len(want)
+    assert grouped(docs) == want
 
 
 def test_benchmark_passages(spark, docs, small_tables):
