@@ -92,7 +92,8 @@ def _differences(percent: int):
     differ is at most (100 - percent) * (|x| + |y|).  With X and Y their differences from the
     hub, they differ in |X| + |Y| - 2 |X & Y|.  So x and y are linked if X and Y have at least
     (excess(x) + excess(y)) / (2 * (100 + percent)) shingles in common, where excess(x) is
-    (100 + percent) * |X| - (100 - percent) * |x|.  ``far`` texts aren't linked to the hub.
+    (100 + percent) * |X| - (100 - percent) * |x|.  Texts that aren't linked to the hub are
+    ``far``: their excess is above ``bound``, (100 - percent) * |hub|.
     """
 
     def differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,9 +110,9 @@ def _differences(percent: int):
                     single = first[at[times == 1]]
                     found, text = found[single], text[single]
                     excess = (100 + percent) * np.bincount(text, minlength=n) - (100 - percent) * own
-                    far = excess > (100 - percent) * hub
-                    yield pa.record_batch([*(part.column(name).take(pa.array(text)) for name in ("b", "a", "group")), found.view(np.int64), excess[text], pa.array(far[text])],
-                                          ["hub", "doc", "group", "shingle", "excess", "far"])
+                    bound = (100 - percent) * hub
+                    yield pa.record_batch([*(part.column(name).take(pa.array(text)) for name in ("b", "a", "group")), found.view(np.int64), excess[text], bound[text]],
+                                          ["hub", "doc", "group", "shingle", "excess", "bound"])
 
     return differences
 
@@ -188,20 +189,18 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT, key: str =
     grouped = shared.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn("group", F.coalesce("component", "doc"))
     split = grouped.groupBy("bucket").agg(F.min("group").alias("x"), F.max("group").alias("y"), F.count("*").alias("n")).where("x <> y and n > 2")
     members = grouped.join(split.select("bucket"), "bucket").where("doc <> hub").select(F.col("doc").alias("a"), F.col("hub").alias("b"), "group").distinct()
-    differing = stored(sides(members, "_text").mapInArrow(_differences(percent), "hub long, doc long, group long, shingle long, excess long, far boolean"), "differences")
-    spread = differing.groupBy("hub", "shingle").agg(F.count("*").alias("n"))
-    least = differing.where("far").groupBy("hub").agg(F.min("excess").alias("least"))
+    differing = stored(sides(members, "_text").mapInArrow(_differences(percent), "hub long, doc long, group long, shingle long, excess long, bound long"), "differences").withColumn("far", F.expr("excess > bound"))
+    # Of two linked texts in different groups, at least one is far from the hub.
+    spread = differing.groupBy("hub", "shingle").agg(F.count("*").alias("n"), F.max("far").alias("useful"))
     own = Window.partitionBy("hub", "doc")
-    least = differing.where("far").groupBy("hub").agg(F.min("excess").alias("least"))
-    own = Window.partitionBy("hub", "doc")
-    ranked = (differing.join(spread, ["hub", "shingle"]).join(least, "hub").withColumn("later", F.count("*").over(own) - F.row_number().over(own.orderBy("n", "shingle")))
-              .where("n > 1").select("hub", "shingle", "far", "least", F.struct("doc", "group", "excess", "later").alias("one")))
+    ranked = (differing.join(spread, ["hub", "shingle"]).withColumn("later", F.count("*").over(own) - F.row_number().over(own.orderBy("n", "shingle")))
+              .where("n > 1 and useful").select("hub", "shingle", "far", "bound", F.struct("doc", "group", "excess", "later").alias("one")))
 
     def needed_in_common(excess: Column, other: Column) -> Column:
         return F.greatest(F.lit(1), F.ceil((excess + other) / (2 * (100 + percent))))
 
     # The rarest difference that two linked texts share leaves enough later ones in both for the rest.
-    probing = ranked.where(F.col("one.later") + 1 >= needed_in_common(F.col("one.excess"), F.col("least"))).select("hub", "shingle", F.col("one").alias("a"))
+    probing = ranked.where(F.col("one.later") + 1 >= needed_in_common(F.col("one.excess"), F.col("bound") + 1)).select("hub", "shingle", F.col("one").alias("a"))
     across = probing.join(ranked.where("far").select("hub", "shingle", F.col("one").alias("b")), ["hub", "shingle"]).where(
         (F.col("a.group") != F.col("b.group")) & (F.least("a.later", "b.later") + 1 >= needed_in_common(F.col("a.excess"), F.col("b.excess")))).select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b"))
     more = confirmed(agreeing(across).join(pairs.select("a", "b"), ["a", "b"], "left_anti"))
