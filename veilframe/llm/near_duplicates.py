@@ -155,7 +155,8 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT, key: str =
     company = crowded.groupBy("doc").agg(F.sum("n").alias("company"))
     hubs = crowded.join(company, "doc").groupBy("bucket").agg(F.max_by("doc", F.struct("company", F.xxhash64("doc"))).alias("hub"))
     shared = stored(crowded.join(hubs, "bucket").select("bucket", "doc", "hub"), "buckets")
-    needed = shared.select(F.col("doc").alias("_doc")).distinct()
+    # Stored first, so that its true size decides whether all texts have to be shuffled to pick these.
+    needed = stored(shared.select(F.col("doc").alias("_doc")).distinct(), "compared-ids")
     candidates = stored(texts.join(needed, "_doc", "left_semi").dropDuplicates(["_doc"]).join(
         signed.select(F.col("doc").alias("_doc"), "signature").dropDuplicates(["_doc"]), "_doc"), "candidates")
 
