@@ -141,6 +141,11 @@ def test_license_notice_with_changed_words(spark):
     assert [(s._key, s.label, s.first) for s in span] == [(1, "mit", 2)]
 
 
+def test_license_notice_of_three_words(spark):
+    docs = spark.createDataFrame([(1, "All rights reserved."), (2, "all rights are reserved"), (3, "A story.\nAll rights reserved.\nThe end.")], "doc_id long, text string")
+    assert rows_of(licenses.scan_licenses(docs), "doc_id", "labels", "score") == [(1, "proprietary", 1.0), (2, "", 0.0), (3, "proprietary", 1.0)]
+
+
 def test_text_statistics(docs):
     want = []
     for row in docs.select("doc_id", "text").collect():

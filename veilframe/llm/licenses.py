@@ -42,6 +42,7 @@ TEMPLATES = [
     ("cc-by-sa", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     ("cc-by", "Licensed under CC BY 4.0"),
     ("cc-by", "licensed under a Creative Commons Attribution 4.0 International License"),
+    ("proprietary", "All rights reserved"),
     ("proprietary", "All rights reserved. No part of this publication may be reproduced"),
 ]
 
