@@ -12,7 +12,8 @@ import numpy as np
 import pyspark.sql.functions as F
 from tokenizers import Tokenizer
 
-from veilframe.llm import contamination, language, licenses, near_duplicates, packing, quality, sharding, substrings, token_counts, token_files
+from veilframe.llm import contamination, jobs, language, licenses, near_duplicates, packing, quality, sharding, substrings, token_counts, token_files
+from veilframe.llm.storage import kept_folder
 from veilframe.llm.tokens import tokenizer_file
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
@@ -189,6 +190,14 @@ def test_token_counts_and_cache(docs, scratch, monkeypatch):
     assert docs.sparkSession.read.parquet(scratch).count() == stored == docs.select(F.coalesce("text", F.lit(""))).distinct().count()
 
 
+def test_token_counts_are_found_by_later_runs(spark, small_tables):
+    stored = lambda: spark.read.parquet(kept_folder(spark, "token-counts")).count()
+    first = rows_of(jobs.count_tokens(spark, small_tables), "doc_id", "n_bytes", "n_tokens", "over_limit")
+    counted = stored()
+    assert rows_of(jobs.count_tokens(spark, small_tables), "doc_id", "n_bytes", "n_tokens", "over_limit") == first
+    assert stored() == counted > 0
+
+
 def test_packing(docs):
     capacity, ids = 256, Counter()
     for row in docs.select("doc_id", "text").collect():

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilframe.llm import contamination, language, licenses, near_duplicates, packing, quality, sharding, substrings, token_counts, token_files
-from veilframe.llm.storage import shared_folder
+from veilframe.llm.storage import kept_folder, shared_folder
 from veilframe.llm.tokens import tokenizer_file
 
 SEQUENCE_TOKENS = 4096
@@ -69,9 +69,9 @@ def remove_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def count_tokens(spark: SparkSession, tables: str) -> DataFrame:
-    """Count the tokens of each document, encoding every distinct text once."""
+    """Count the tokens of each document, encoding every distinct text once; later runs reuse the counts."""
     docs = table(spark, tables, "documents").select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
-    counted = token_counts.token_counts(docs, tokenizer_file(TOKENIZER), shared_folder(spark, "token-counts"))
+    counted = token_counts.token_counts(docs, tokenizer_file(TOKENIZER), kept_folder(spark, "token-counts"))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 

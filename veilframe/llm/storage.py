@@ -7,8 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def shared_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder name below the folder that the driver and all executors share.
+def kept_folder(spark: SparkSession, purpose: str) -> str:
+    """A folder below the one that the driver and all executors share; its name is the same in every run.
 
     That is ``spark.checkpoint.dir``; where it is unset, a folder beside the warehouse
     becomes the session's checkpoint folder.
@@ -17,7 +17,12 @@ def shared_folder(spark: SparkSession, purpose: str) -> str:
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "-checkpoints"
         spark.sparkContext.setCheckpointDir(root)
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return f"{root.rstrip('/')}/{purpose}"
+
+
+def shared_folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder name beside those of :func:`kept_folder`."""
+    return f"{kept_folder(spark, purpose)}-{uuid.uuid4().hex}"
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:

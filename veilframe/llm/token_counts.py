@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -21,17 +22,19 @@ def token_counts(docs: DataFrame, tokenizer: str, cache: str, text: str = "text"
     Only distinct contents without a stored count are encoded, and then appended.  A null
     text counts as empty, and so has no tokens.  Other columns are kept, save one named
     ``n_tokens``, which is replaced.  Two runs may append the same digest; either row
-    serves.  Texts move once, and only one copy of each content that a task holds.
+    serves.  Each run writes to a folder of its own, since Spark's commit of one write clears
+    the unfinished files of others in the same folder.  Texts move once, and only one copy of each content that a task holds.
     """
     spark = docs.sparkSession
     version = hashlib.sha256(Path(tokenizer).read_bytes()).hexdigest()
     content = F.coalesce(F.col(text), F.lit(""))
     schema = "_digest binary, _count long"
     table = f"{cache.rstrip('/')}/tokenizer={version}"
-    spark.createDataFrame([], schema).write.mode("append").parquet(table)
+    own = f"{table}/run={uuid.uuid4().hex}"
+    spark.createDataFrame([], schema).write.mode("append").parquet(own)
 
     def stored_counts() -> DataFrame:
-        return spark.read.schema(schema).parquet(table).groupBy("_digest").agg(F.max("_count").alias("_count"))
+        return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(table).groupBy("_digest").agg(F.max("_count").alias("_count"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -40,5 +43,5 @@ def token_counts(docs: DataFrame, tokenizer: str, cache: str, text: str = "text"
 
     digest = F.unhex(F.sha2(content, 256))
     missing = docs.select(digest.alias("_digest"), content.alias("_text")).dropDuplicates(["_digest"]).join(stored_counts(), "_digest", "left_anti")
-    missing.mapInArrow(count, schema).write.mode("append").parquet(table)
+    missing.mapInArrow(count, schema).write.mode("append").parquet(own)
     return docs.drop("n_tokens").withColumn("_digest", digest).join(stored_counts(), "_digest").withColumnRenamed("_count", "n_tokens").drop("_digest")
