@@ -7,6 +7,8 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import tables
+from veilframe import jobs
 from veilframe.operators.boxes import box_regions, check_box_results, ingest_box_results
 from veilframe.operators.polygons import ingest_polygon_payloads, parse_payloads
 
@@ -130,6 +132,17 @@ def test_payload_quarantine_lists_reason(spark):
     assert q.where(F.col("reason") == "valid").count() == 0
 
 
+def test_frames_with_invalid_payloads_are_reported(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "scratch_path", lambda spark, label: f"{scratch}/{label}")
+    frames = lambda df: {(r.image_path, r.frame_index) for r in df.select("image_path", "frame_index").collect()}
+    recorded = frames(jobs.polygon_frame_records(spark, tables("sf0.01")))
+    withheld = spark.read.parquet(f"{scratch}/polygon-records/withheld")
+    parsed = parse_payloads(spark.read.parquet(f"{tables('sf0.01')}/polygon_payloads.parquet"))
+    invalid = parsed.where(F.col("check") != "valid").count()
+    assert invalid == sum(r.invalid_payloads for r in withheld.collect()) > 0
+    assert not recorded & frames(withheld)
+
+
 def test_payload_text_is_parsed_strictly(spark):
     """Made-up payloads that a lenient parser would accept."""
     body = '{"dt_polys": [[[0, 0], [3, 0], [3, 2]]], "dt_scores": [0.5]}'

@@ -145,9 +145,11 @@ def frame_predictions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def polygon_frame_records(spark: SparkSession, root: str) -> DataFrame:
-    """Prediction records per frame covered by the polygon detector; frames with a bad payload are withheld."""
+    """Prediction records per frame covered by the polygon detector; frames with a bad payload are withheld and reported."""
+    out = scratch_path(spark, "polygon-records")
     parsed = polygons.parse_payloads(_t(spark, root, "polygon_payloads"))
-    recs, _ = records.polygon_frame_records(parsed)
+    recs, withheld = records.polygon_frame_records(parsed)
+    withheld.write.mode("errorifexists").parquet(f"{out}/withheld")
     return recs
 
 
