@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from veilframe.operators.inference import InkBoxModel, InkPolygonModel, detect_boxes, detect_polygons, detect_regions
-from veilframe.plans.redaction import redact_images
+from veilframe.plans.redaction import redact_images, redact_stills
 from veilframe.sources.video import read_images
 
 FRAME_SCHEMA = ("frame_id long, video_id long, image_path string, frame_index long, width int, height int, "
@@ -105,6 +105,18 @@ class HalfBadBoxModel:
         return {"xyxy": boxes, "confidence": [0.9] * len(boxes), "class_id": [0] * len(boxes)}
 
 
+def test_stills_are_returned_or_reported(spark, scratch):
+    stills = spark.createDataFrame(
+        [(1, None, "whole.png", None, 2, 1, "L", bytearray(2)), (2, None, "no-layout.png", None, 2, 1, None, bytearray(6)),
+         (3, None, "short.png", None, 2, 1, "RGB", bytearray(5)), (4, None, "odd-length.png", None, 2, 1, None, bytearray(5)),
+         (5, None, "unread.png", None, -1, -1, None, bytearray())], FRAME_SCHEMA)       # made-up buffers for the test
+    no_boxes = spark.createDataFrame([], "result_id long, image_path string, frame_index long, model_size string, threshold double, "
+                                         "xyxy array<array<double>>, confidence array<double>, class_id array<int>")
+    images = redact_stills(spark, stills, no_boxes, write_to=f"{scratch}/run")
+    assert {r.image_path for r in images.collect()} == {"whole.png", "no-layout.png"}
+    assert {r.frame_id for r in spark.read.parquet(f"{scratch}/run/undecodable").collect()} == {3, 4, 5}
+
+
 def test_an_image_with_invalid_model_output_is_withheld(spark):
     images, _, withheld = redact_images(_ink_frames(spark), HalfBadBoxModel)
     assert [r.image_path for r in images.collect()] == ["blank.png"]
