@@ -16,8 +16,10 @@ from veilframe.llm.tokens import tokenizer_file
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language: no text, no letters, or no language learned."""
+    """Drop documents without a language: no text, or no letters."""
     model = language.fit_languages(docs.where(~language.held_out()))
+    if not model.languages:  # nothing to predict from, which says nothing against a text
+        return docs.where(F.col("text").rlike(language.LETTER))
     return language.predict_language(docs, model).where(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline as pipeline
 
 
@@ -14,6 +16,13 @@ def test_each_stage_keeps_the_documents_columns(spark, odd_docs, empty_docs, sma
             assert len(ids) <= docs.count()
 
 
+def test_texts_stay_when_no_language_is_known(spark, odd_docs, small_tables):
+    unlabelled = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = pipeline.known_language(spark, unlabelled, small_tables)
+    want = [row.text for row in odd_docs.collect() if any(c.isalpha() for c in row.text or "")]
+    assert sorted(row.text for row in kept.collect()) == sorted(want)
+
+
 def test_whole_run(spark, small_tables):
     found = pipeline.run(spark, small_tables).collect()
     assert found and max(row.offset + row.length for row in found) <= pipeline.SEQUENCE_TOKENS

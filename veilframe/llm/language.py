@@ -26,6 +26,8 @@ BUCKETS = 1 << 15
 #: Texts whose presence vectors are held at once.
 BLOCK_TEXTS = 128
 UNDETERMINED = "und"
+#: Pattern of a letter of any script.
+LETTER = r"\p{L}"
 
 
 class LanguageModel(NamedTuple):
@@ -109,7 +111,7 @@ def predict_language(docs: DataFrame, model: LanguageModel, text: str = "text",
                 if languages:
                     scores = np.concatenate([found.astype(np.float32) @ weights / np.sqrt(np.maximum(1, found.sum(axis=1)))[:, None] for found in presence(texts)])
                     best, score = scores.argmax(axis=1), np.clip((scores.max(axis=1) + 1) / 2, 0, 1)
-                known = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False) & bool(languages)
+                known = pc.fill_null(pc.match_substring_regex(texts, LETTER), False).to_numpy(zero_copy_only=False) & bool(languages)
                 label = np.where(known, np.array([*languages, UNDETERMINED], object)[best], UNDETERMINED)
                 yield pa.record_batch([*(part.column(name) for name in names), pa.array(label, pa.string()), np.where(known, score, 0.0)], [*names, "lang_pred", "score"])
 
