@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veilframe.llm import contamination, language, licenses, near_duplicates, packing, quality, sharding, substrings, token_counts, token_files
+from veilframe.llm import contamination, language, licenses, near_duplicates, packing, quality, set_links, sharding, substrings, token_counts, token_files, whitening
 from veilframe.llm.storage import kept_folder, shared_folder
 from veilframe.llm.tokens import tokenizer_file
 
@@ -87,3 +87,13 @@ def write_token_ids(spark: SparkSession, tables: str) -> DataFrame:
     """Write the token ids of all documents to binary files and report what the files hold."""
     files = token_files.write_token_files(table(spark, tables, "documents"), shared_folder(spark, "token-ids"), tokenizer_file(TOKENIZER), END_ID)
     return token_files.read_token_files(files)
+
+
+def whiten_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Whiten all embeddings by their leading principal components."""
+    return whitening.whiten(table(spark, tables, "embeddings").select("vec_id", "embedding"))
+
+
+def link_similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Group documents whose sets of four-word shingles are alike, by an exact join."""
+    return set_links.linked_sets(table(spark, tables, "documents"))
