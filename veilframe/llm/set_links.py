@@ -168,11 +168,14 @@ def linked_sets(docs: DataFrame, percent: int = SIMILAR_PERCENT, length: int = S
     filled = sketched.where("n_shingles > 0 and doc is not null")
     # Equal sets are one node, named by the smallest key.
     nodes = stored(filled.groupBy("set_a", "set_b").agg(F.min("doc").alias("node")), "equal-sets")
-    places = filled.join(nodes, ["set_a", "set_b"]).where("doc = node").dropDuplicates(["doc"]).select("doc", F.explode("parts").alias("part"))
-    places = stored(places, "sketch-parts")
+    # Only ids and sums are joined to find the other copies, so long lists of parts stay where they are.
+    sets = ["doc", "set_a", "set_b"]
+    copies = stored(filled.select(*sets).join(nodes, ["set_a", "set_b"]).where("doc > node").select(*sets).distinct(), "copies")
+    places = filled.join(copies, sets, "left_anti").select("doc", F.explode("parts").alias("part"))
     crowded = stored(places.groupBy("part").agg(F.min("doc").alias("hub"), F.max("doc").alias("last")).where("hub < last").select("part", "hub"), "shared-parts")
     # All members of a part are compared with its smallest one, the hub, not with each other.
-    pairs = stored(places.join(crowded, "part").where("doc <> hub").groupBy(F.col("doc").alias("a"), F.col("hub").alias("b")).agg(F.count("*").alias("n")), "set-pairs")
+    members = stored(places.join(crowded, "part").where("doc <> hub").select("part", F.col("doc").alias("a"), F.col("hub").alias("b")), "members")
+    pairs = stored(members.groupBy("a", "b").agg(F.count("*").alias("n")), "set-pairs")
     needed = stored(pairs.select(F.col("a").alias("_doc")).union(pairs.select("b")).distinct(), "compared-ids")
     candidates = stored(texts.join(needed, "_doc", "left_semi").dropDuplicates(["_doc"]), "compared-texts")
 
@@ -193,7 +196,10 @@ def linked_sets(docs: DataFrame, percent: int = SIMILAR_PERCENT, length: int = S
     links = confirmed(pairs.groupBy("a").agg(F.max_by("b", F.struct("n", -F.col("b"))).alias("b")))
     links = links.unionByName(confirmed(grouped(pairs, connected_components(links)).where("group_a <> group_b")))
     groups = connected_components(links)
-    more = confirmed(_across(grouped(pairs, groups), with_texts, percent, length))
+    # Linked texts share a part.  So what is left to compare are texts of different groups in one part.
+    apart = grouped(members, groups).select("part", "a", "b", F.col("group_a").alias("group"))
+    split = apart.groupBy("part").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x <> y").select("part")
+    more = confirmed(_across(with_texts(apart.join(split, "part", "left_semi").select("a", "b", "group").distinct()), percent, length))
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
     groups = nodes.join(groups, "node", "left").select("set_a", "set_b", F.coalesce("component", "node").alias("_component"))
@@ -201,15 +207,13 @@ def linked_sets(docs: DataFrame, percent: int = SIMILAR_PERCENT, length: int = S
     return sketched.join(groups, ["set_a", "set_b"], "left").select(F.col("doc").alias("doc_id"), "n_shingles", own.alias("component_id"))
 
 
-def _across(pairs: DataFrame, with_texts, percent: int, length: int) -> DataFrame:
-    """Pairs of texts that have a hub in common, are in different groups and may still be linked.
+def _across(members: DataFrame, percent: int, length: int) -> DataFrame:
+    """Pairs of texts (a) that have a hub (b) in common, are in different groups and may still be linked.
 
     One of the two isn't linked to the hub, so both differ from it in some equal shingles.
     Each text is looked up by its rarest such changes: enough of them that the rest is fewer
     than a link takes.
     """
-    split = pairs.groupBy("b").agg(F.min("group_a").alias("x"), F.max("group_a").alias("y")).where("x <> y").select("b")
-    members = with_texts(pairs.join(split, "b", "left_semi").select("a", "b", F.col("group_a").alias("group")))
     changes = stored(members.mapInArrow(_changes(percent, length), "hub long, doc long, group long, change long, excess long, slack long"), "changes")
     # Changes count only where texts of two groups have them, one of them not linked to the hub.
     common = changes.groupBy("hub", "change").agg(F.count("*").alias("n"), F.min("group").alias("x"), F.max("group").alias("y"), F.max(F.expr("excess > slack")).alias("far")).where("x <> y and far")
