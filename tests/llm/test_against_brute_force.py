@@ -217,6 +217,27 @@ def test_packing(docs):
     assert len(sequences) <= 1.05 * sum(r.length for r in found) / capacity + 2
 
 
+def test_packing_takes_no_more_than_best_fit(spark):
+    draw, capacity = np.random.default_rng(1), 512
+    for size, spread in [(0, 9), (1, 9), (40, 500), (3000, 512), (3000, 200)]:
+        counts = Counter(np.minimum(draw.integers(1, spread + 1, size), capacity).tolist())
+        room = []
+        for length in sorted(counts.elements(), reverse=True):
+            best = min((r for r in room if r >= length), default=None)
+            if best is None:
+                room.append(capacity - length)
+            else:
+                room[room.index(best)] -= length
+        runs = packing.plan_packing(dict(counts), capacity)
+        assert Counter({n: sum(r.count for r in runs if r.length == n) for n in counts}) == counts
+        assert packing.sequences_of(runs) <= len(room)
+
+
+def test_texts_shorter_than_a_passage(spark):
+    docs = spark.createDataFrame([(1, "a b c"), (2, "a b c"), (3, None)], "doc_id long, text string")
+    assert rows_of(substrings.remove_repeats(docs), "doc_id", "n_words", "n_removed", "text") == [(1, 3, 0, "a b c"), (2, 3, 0, "a b c"), (3, 0, 0, None)]
+
+
 def test_shards(docs):
     rows = docs.select("doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"), F.lit("x").alias("shard"))
     found = sharding.size_balanced_shards(rows, "doc_id", "size", 4).collect()
@@ -264,3 +285,5 @@ def test_quality_rules(spark, small_docs, small_tables, empty_docs):
     assert rules and wrong <= 0.02 * found.where("quality = 1").count()
     assert found.where((F.col("quality") == 0) & F.col("rule").isNotNull()).count() > 0.5 * found.where("quality = 0").count()
     assert quality.fit_quality_rules(docs, labels.limit(0)) == [] and quality.fit_quality_rules(empty_docs, labels) == []
+    turned = [quality.fit_quality_rules(some, labels) for some in (docs.orderBy(F.desc("doc_id")), docs.repartition(7, "text"))]
+    assert turned == [rules, rules]

@@ -26,3 +26,11 @@ def test_texts_stay_when_no_language_is_known(spark, odd_docs, small_tables):
 def test_whole_run(spark, small_tables):
     found = pipeline.run(spark, small_tables).collect()
     assert found and max(row.offset + row.length for row in found) <= pipeline.SEQUENCE_TOKENS
+
+
+def test_short_texts_only(spark, small_tables):
+    docs = spark.createDataFrame([(i, t, "en", "made up", 9) for i, t in enumerate(["a b c", "a b c", "", None, "one"])], "doc_id long, text string, lang string, source string, n_chars long")
+    for _, stage in pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, small_tables)
+    assert sorted(row.text for row in docs.collect()) == ["a b c", "one"]
+    assert pipeline.packed(spark, docs, small_tables).count() == 2

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from veilframe.llm.storage import stored
 from veilframe.llm.tokens import encoder, id_checksums, with_end_id
 
-#: Pieces longer than this part of a sequence are grouped; the others fill gaps.
-LARGE_PART = 8
+#: Pieces longer than this part of a sequence are grouped; the others fill gaps.  Each is tried, and the
+#: plan with the fewest sequences taken.  No piece is longer than the whole, which leaves plain best fit.
+LARGE_PARTS = (3, 8, 1)
 #: Groups of equal cardinality whose lengths are rounded up to the largest of the group.
 GROUPS = 48
 
@@ -60,6 +61,19 @@ def fullest(sizes: list[int], counts: list[int], capacity: int) -> dict[int, int
 def plan_packing(counts: dict[int, int], capacity: int) -> list[Run]:
     """Place every piece, given the number of pieces of each length from 1 to the capacity.
 
+    Never takes more sequences than placing pieces by falling length where they fit best.
+    """
+    return min((_grouped_plan(counts, capacity, part) for part in LARGE_PARTS), key=sequences_of)
+
+
+def sequences_of(runs: list[Run]) -> int:
+    """Number of sequences that a plan fills."""
+    return max((run.sequence + (run.count - 1) // run.per_sequence + 1 for run in runs), default=0)
+
+
+def _grouped_plan(counts: dict[int, int], capacity: int, large_part: int) -> list[Run]:
+    """A plan for one bound between large and small pieces.
+
     Large lengths are dealt to GROUPS groups of equal cardinality and rounded up to the
     largest of their group; for these few sizes the fullest configuration is repeated as
     often as the pieces last.  Actual pieces then take the places of the rounded ones, and
@@ -69,7 +83,7 @@ def plan_packing(counts: dict[int, int], capacity: int) -> list[Run]:
     used = dict.fromkeys(counts, 0)
     open_sequences: dict[int, list[tuple[int, int]]] = defaultdict(list)  # by room left: first sequence, number
     sequences = 0
-    large = sorted((n for n in counts if n * LARGE_PART > capacity), reverse=True)
+    large = sorted((n for n in counts if n * large_part > capacity), reverse=True)
     share = max(1, -(-sum(counts[n] for n in large) // GROUPS))
     groups: list[list[list[int]]] = []  # of each group, lengths in descending order with what is left of them
     room = 0
@@ -105,7 +119,7 @@ def plan_packing(counts: dict[int, int], capacity: int) -> list[Run]:
             open_sequences[capacity - offset].append((sequences, same))
             sequences += same
             repeat -= same
-    for n in sorted((n for n in counts if n * LARGE_PART <= capacity), reverse=True):
+    for n in sorted((n for n in counts if n * large_part <= capacity), reverse=True):
         left = counts[n]
         while left:
             gap = min((g for g in open_sequences if g >= n), default=capacity)

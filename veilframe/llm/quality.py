@@ -128,14 +128,13 @@ def _best_test(table: dict[str, np.ndarray], bad: np.ndarray, inside: np.ndarray
     return best
 
 
-def learn_rules(table: dict[str, np.ndarray], bad: np.ndarray, precision: float = 0.95, least: int = 5, tests: int = 4) -> list[Rule]:
-    """Sequential covering: grow a conjunction on two thirds of the texts, prune it on the rest.
+def learn_rules(table: dict[str, np.ndarray], bad: np.ndarray, growing: np.ndarray, precision: float = 0.95, least: int = 5, tests: int = 4) -> list[Rule]:
+    """Sequential covering: grow a conjunction on the ``growing`` texts, prune it on the rest.
 
     Each rule must hold for at least ``least`` bad texts and be right for ``precision`` of
     those it covers, in both parts; the texts it covers leave before the next one is grown.
     """
     n, rules = len(bad), []
-    growing = np.random.default_rng(0).random(n) < 2 / 3
     left = np.ones(n, bool)
     while (bad & left & growing).sum() >= least:
         rule: Rule = []
@@ -161,15 +160,16 @@ def learn_rules(table: dict[str, np.ndarray], bad: np.ndarray, precision: float
 def fit_quality_rules(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality", sample: int = 20_000) -> list[Rule]:
     """Learn rules for low quality (label 0) from the statistics of ``sample`` labelled texts.
 
-    The labelled keys are chosen by a hash; a key with several labels counts as low if one
-    of them is 0.  Without labels there are no rules.
+    The labelled keys, and the two thirds of them that rules grow on, are chosen by hashes, so
+    the order of rows doesn't matter.  A key with several labels counts as low if one of them
+    is 0.  Without labels there are no rules.
     """
     chosen = (labels.where(F.col(key).isNotNull() & F.col(label).isNotNull()).groupBy(F.col(key).alias("_key")).agg(F.min(label).alias("_label"))
               .orderBy(F.xxhash64("_key"), "_key").limit(sample))
-    known = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(F.broadcast(chosen), "_key").select("_label", "_text")
+    known = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(F.broadcast(chosen), "_key").select("_label", (F.pmod(F.xxhash64("_key", F.lit("grow")), F.lit(3)) > 0).alias("_growing"), "_text")
     columns = features()
-    rows = text_statistics(known, "_text").select("_label", *(c.alias(name) for name, c in columns.items())).limit(sample).toPandas()
-    return learn_rules({name: rows[name].to_numpy() for name in columns}, (rows["_label"] == 0).to_numpy())
+    rows = text_statistics(known, "_text").select("_label", "_growing", *(c.alias(name) for name, c in columns.items())).limit(sample).toPandas()
+    return learn_rules({name: rows[name].to_numpy() for name in columns}, (rows["_label"] == 0).to_numpy(), rows["_growing"].to_numpy(bool))
 
 
 def failed_rule(rules: list[Rule]) -> Column:

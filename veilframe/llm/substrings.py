@@ -39,8 +39,10 @@ def _least_halves(words: Words, hashes: np.ndarray, length: int) -> tuple[np.nda
     return least[new], at[new], np.diff(np.append(new, len(at)))
 
 
-def _shared_in_slice(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _shared_in_slice(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """For each row: whether another document of the slice has its key, and whether an earlier one has."""
+    if not len(keys):
+        return np.zeros((2, 0), bool)
     order = np.lexsort((docs, keys))
     key, doc = keys[order], docs[order]
     first = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
@@ -48,7 +50,7 @@ def _shared_in_slice(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np
     shared, later = np.zeros((2, len(keys)), bool)
     shared[order] = np.repeat(doc[first] != doc[first + size - 1], size)
     later[order] = doc > np.repeat(doc[first], size)
-    return shared, later
+    return np.array([shared, later])
 
 
 def remove_repeats(docs: DataFrame, length: int = PASSAGE_WORDS, key: str = "doc_id", text: str = "text", digest: bool = False) -> DataFrame:
