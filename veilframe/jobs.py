@@ -20,7 +20,7 @@ from veilframe.operators import tracks
 from veilframe.operators.inference import (InkBoxModel, InkPolygonModel, detect_boxes,
                                            detect_polygons)
 from veilframe.operators.learn import sensitive_region_classifier as _classifier
-from veilframe.plans import incremental, redaction
+from veilframe.plans import incremental, polygon_run, redaction
 from veilframe.session import scratch_path
 from veilframe.sinks.writers import read_summary_csv, read_summary_json, write_summary_csv, \
     write_summary_json, write_predictions_jsonl
@@ -205,6 +205,12 @@ def redact_videos(spark: SparkSession, root: str) -> DataFrame:
                                    write_root=scratch_path(spark, "video-run"))
 
 
+def polygon_redaction_run(spark: SparkSession, root: str) -> DataFrame:
+    """A masked copy of every video for each polygon detector model, with painted and unpainted regions."""
+    return polygon_run.redact_videos_by_polygons(spark, _t(spark, root, "video_sources"), _t(spark, root, "frame_images"),
+                                                 _t(spark, root, "polygon_payloads"), write_root=scratch_path(spark, "polygon-run"))
+
+
 def redact_stills(spark: SparkSession, root: str) -> DataFrame:
     """Masked still images with their region counts; undecodable images are reported."""
     return redaction.redact_stills(spark, _t(spark, root, "frame_images"), _t(spark, root, "box_detections"),

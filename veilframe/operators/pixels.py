@@ -217,6 +217,30 @@ def fill_polygon(mask: np.ndarray, vertices) -> None:
             mask[y, int(np.floor(left)):int(np.ceil(right)) + 1] = True
 
 
+def polygon_spans(vertices) -> list[dict]:
+    """The pixels that :func:`fill_polygon` sets, as inclusive rectangles in row order.
+
+    A row has one rectangle for each run of pixels, and equal runs of neighbouring rows
+    share one, so an upright box is a single rectangle.
+    """
+    if not len(vertices):
+        return []
+    left, top = min(v["x"] for v in vertices), min(v["y"] for v in vertices)
+    mask = np.zeros((max(v["y"] for v in vertices) - top + 1, max(v["x"] for v in vertices) - left + 3), dtype=np.int8)
+    fill_polygon(mask[:, 1:], [{"x": v["x"] - left, "y": v["y"] - top} for v in vertices])
+    rows, starts = np.nonzero(np.diff(mask, axis=1) == 1)
+    ends = np.nonzero(np.diff(mask, axis=1) == -1)[1]
+    done, open_ = [], {}
+    for y, first, last in zip(rows.tolist(), starts.tolist(), ends.tolist()):
+        span = open_.get((first, last))
+        if span and span["y1"] == y + top - 1:
+            span["y1"] += 1
+        else:
+            open_[first, last] = span = {"x0": first + left, "y0": y + top, "x1": last - 1 + left, "y1": y + top}
+            done.append(span)
+    return done
+
+
 def _painter(carry: tuple[str, ...], out_schema: T.StructType):
     """Fill each frame's mask rectangles and polygons with its fill value (alpha to 255)."""
     from pyspark.sql.pandas.types import to_arrow_schema

@@ -5,12 +5,11 @@ table and a stopped merge leaves the previous snapshot current.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from veilframe.sinks.writers import local_path
+from veilframe.sinks.storage import open_store
 
 
 class SnapshotTable:
@@ -19,17 +18,16 @@ class SnapshotTable:
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base.rstrip("/")
-        os.makedirs(local_path(self.base), exist_ok=True)
-
-    @property
-    def _pointer(self) -> str:
-        return local_path(f"{self.base}/CURRENT")
+        self._store, folder = open_store(self.base)
+        self._store.create_dir(folder)
+        self._pointer = f"{folder}/CURRENT"
 
     def current(self) -> str | None:
-        if not os.path.exists(self._pointer):
+        try:
+            with self._store.open_input_stream(self._pointer) as source:
+                return source.read().decode().strip() or None
+        except FileNotFoundError:
             return None
-        with open(self._pointer) as fh:
-            return fh.read().strip() or None
 
     def read(self, name: str) -> DataFrame | None:
         snap = self.current()
@@ -41,7 +39,7 @@ class SnapshotTable:
         snap = f"snapshot-{uuid.uuid4().hex[:16]}"
         for name, df in tables.items():
             df.write.mode("errorifexists").parquet(f"{self.base}/{snap}/{name}")
-        tmp = f"{self._pointer}.{uuid.uuid4().hex[:8]}"
-        with open(tmp, "w") as fh:
-            fh.write(snap)
-        os.replace(tmp, self._pointer)
+        waiting = f"{self._pointer}.{uuid.uuid4().hex[:8]}"
+        with self._store.open_output_stream(waiting) as out:
+            out.write(snap.encode())
+        self._store.move(waiting, self._pointer)
