@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veilframe.operators import boxes, masks, pixels, polygons, quality, records, reports, requests
+from veilframe.operators import audit, benchmark, boxes, masks, pixels, polygons, quality, records, reports, requests
 from veilframe.operators import tracks
 from veilframe.operators.inference import (InkBoxModel, InkPolygonModel, detect_boxes,
                                            detect_polygons)
@@ -401,6 +401,19 @@ def polygon_box_agreement(spark: SparkSession, root: str) -> DataFrame:
     return quality.polygon_box_agreement(ingest.regions, ingest.parsed, _t(spark, root, "box_detections"))
 
 
+def detector_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """Precision, recall and average precision of every detector against the human annotations."""
+    return benchmark.detector_benchmark(_t(spark, root, "annotated_regions"), _t(spark, root, "box_detections"),
+                                        polygons.ingest_polygon_payloads(_t(spark, root, "polygon_payloads")))
+
+
+def residual_text_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Frames and images on which text shows after masking; those that can't be audited are written aside."""
+    left, skipped = audit.residual_text(_t(spark, root, "frame_images"), _t(spark, root, "box_detections"))
+    skipped.write.parquet(f"{scratch_path(spark, 'text-audit')}/skipped")
+    return left
+
+
 def sensitive_region_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Probability that each held-out annotation must be masked, learnt from the labels."""
     return _classifier(_t(spark, root, "annotated_regions"))
