@@ -238,6 +238,12 @@ def test_texts_shorter_than_a_passage(spark):
     assert rows_of(substrings.remove_repeats(docs), "doc_id", "n_words", "n_removed", "text") == [(1, 3, 0, "a b c"), (2, 3, 0, "a b c"), (3, 0, 0, None)]
 
 
+def test_other_columns_keep_their_names(spark, scratch):
+    docs = spark.createDataFrame([(1, "a b c", 7, 8, 9)], "doc_id long, text string, _doc int, _count int, others int")
+    assert rows_of(substrings.remove_repeats(docs), "doc_id", "text", "_doc", "_count", "others") == [(1, "a b c", 7, 8, 9)]
+    assert rows_of(token_counts.token_counts(docs, tokenizer_file("byte_bpe_50k.json"), scratch), "doc_id", "text", "_doc", "_count", "others") == [(1, "a b c", 7, 8, 9)]
+
+
 def test_shards(docs):
     rows = docs.select("doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"), F.lit("x").alias("shard"))
     found = sharding.size_balanced_shards(rows, "doc_id", "size", 4).collect()

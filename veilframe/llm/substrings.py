@@ -65,7 +65,16 @@ def remove_repeats(docs: DataFrame, length: int = PASSAGE_WORDS, key: str = "doc
     before all others.
     """
     docs = docs.drop(*RESULTS)
-    names = [name for name in docs.columns if name != text]
+    # Other columns travel as one, so their names can't clash with those used on the way.
+    others = F.struct(*(F.col(f"`{name}`") for name in docs.columns if name != text)).alias("others")
+    found = _without_repeats(docs.select(others, F.col(key).alias("key"), F.col(text).alias("text")), length, digest)
+    return found.select("others.*", "n_words", "n_removed", F.col("kept_sha256") if digest else F.col("text").alias(text))
+
+
+def _without_repeats(docs: DataFrame, length: int, digest: bool) -> DataFrame:
+    """The work of ``remove_repeats`` on columns ``others``, ``key`` and ``text``."""
+    key, text = "key", "text"
+    names = ["others"]
     keyed = docs.withColumn("_doc", F.coalesce(F.col(key).cast("long"), F.lit(_BEFORE_ALL)))
 
     def halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -44,4 +44,6 @@ def token_counts(docs: DataFrame, tokenizer: str, cache: str, text: str = "text"
     digest = F.unhex(F.sha2(content, 256))
     missing = docs.select(digest.alias("_digest"), content.alias("_text")).dropDuplicates(["_digest"]).join(stored_counts(), "_digest", "left_anti")
     missing.mapInArrow(count, schema).write.mode("append").parquet(own)
-    return docs.drop("n_tokens").withColumn("_digest", digest).join(stored_counts(), "_digest").withColumnRenamed("_count", "n_tokens").drop("_digest")
+    # Other columns travel as one, so their names can't clash with those of the cache.
+    others = F.struct(*(F.col(f"`{name}`") for name in docs.columns if name != "n_tokens")).alias("_others")
+    return docs.select(others, digest.alias("_digest")).join(stored_counts(), "_digest").select("_others.*", F.col("_count").alias("n_tokens"))
