@@ -407,6 +407,12 @@ def detector_benchmark(spark: SparkSession, root: str) -> DataFrame:
                                         polygons.ingest_polygon_payloads(_t(spark, root, "polygon_payloads")))
 
 
+def mask_rasterisation_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Pixels of slanted text's bounding rectangle that its polygon mask leaves unpainted."""
+    regions = polygons.ingest_polygon_payloads(_t(spark, root, "polygon_payloads")).regions
+    return audit.uncovered_corners(regions, _t(spark, root, "frame_images"))
+
+
 def residual_text_audit(spark: SparkSession, root: str) -> DataFrame:
     """Frames and images on which text shows after masking; those that can't be audited are written aside."""
     left, skipped = audit.residual_text(_t(spark, root, "frame_images"), _t(spark, root, "box_detections"))

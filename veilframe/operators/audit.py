@@ -9,9 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from veilframe.functions.geometry import clamped_pixel_box
 from veilframe.operators.boxes import BOX_CTES, text_regions
-from veilframe.operators.masks import decoded_frames, frame_mask_rects, regions_on_frames
-from veilframe.operators.pixels import COLOUR_SAMPLES, INK_VALUE, consistent_buffer, decodable_frames, frame_array
+from veilframe.operators.masks import check_growth, decoded_frames, frame_mask_rects, grown_clamped, regions_on_frames
+from veilframe.operators.pixels import COLOUR_SAMPLES, INK_VALUE, consistent_buffer, decodable_frames, frame_array, polygon_spans
 
 _BOUNDS = ["x_min", "y_min", "x_max", "y_max"]
 
@@ -54,6 +55,37 @@ def residual_text(frame_images: DataFrame, box_detections: DataFrame, model_size
     return left, skipped
 
 
+def _uncovered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count each rectangle's positions, and those that no painted run of its polygon covers."""
+    keys = ["payload_id", "region_index", "frame_id"]
+    for batch in batches:
+        areas, left = [], []
+        for rect, mask in zip(batch.column("rect").to_pylist(), batch.column("mask").to_pylist()):
+            area = (rect["x1"] - rect["x0"] + 1) * (rect["y1"] - rect["y0"] + 1)
+            covered = sum(max(0, min(s["x1"], rect["x1"]) - max(s["x0"], rect["x0"]) + 1) * max(0, min(s["y1"], rect["y1"]) - max(s["y0"], rect["y0"]) + 1)
+                          for s in polygon_spans(mask))
+            areas.append(area)
+            left.append(area - covered)
+        yield pa.record_batch([*(batch.column(key) for key in keys), pa.array(areas, pa.int64()), pa.array(left, pa.int64())], [*keys, "rectangle_positions", "uncovered_positions"])
+
+
+def uncovered_corners(regions: DataFrame, frame_images: DataFrame, expand_pixels: float = 0.0, expand_ratio: float = 0.0) -> DataFrame:
+    """Pixels of slanted text's bounding rectangle that its polygon mask leaves unpainted.
+
+    ``regions`` are polygon regions; those with level and upright edges only are left out.
+    One row per region and decoded frame: ``rectangle_positions`` within the polygon's own
+    bounds, clamped to the frame, and ``uncovered_positions``, those outside the mask, which
+    is grown and clamped as in masking runs.  Shows how much margin slanted masks need.
+    """
+    check_growth(expand_pixels, expand_ratio)
+    slanted = F.expr("exists(sequence(0, size(polygon) - 1), i -> polygon[i].x != polygon[(i + 1) % size(polygon)].x AND polygon[i].y != polygon[(i + 1) % size(polygon)].y)")
+    corner = lambda p: F.struct(F.floor(p["x"]).cast("long").alias("x"), F.floor(p["y"]).cast("long").alias("y"))
+    return (regions_on_frames(regions.where(slanted), decoded_frames(frame_images)).select(
+        "payload_id", "region_index", "frame_id", clamped_pixel_box(*_BOUNDS, "width", "height").alias("rect"),
+        F.transform(grown_clamped("polygon", expand_pixels, expand_ratio), corner).alias("mask"))
+        .mapInArrow(_uncovered, "payload_id long, region_index int, frame_id long, rectangle_positions long, uncovered_positions long"))
+
+
 # Reference SQL (DuckDB dialect) over the stored tables, used to test the job.
 RESIDUAL_TEXT_SQL = f"""WITH {BOX_CTES},
 layouts AS (
