@@ -19,6 +19,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return store.exists(target)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether a glob finds at least one file or folder."""
+    store, target = _hadoop(spark, pattern)
+    return bool(store.globStatus(target))
+
+
+def path_within_store(spark: SparkSession, path: str) -> str:
+    """The absolute path without scheme and host."""
+    store, target = _hadoop(spark, path)
+    return store.makeQualified(target).toUri().getPath()
+
+
 def move_into_place(spark: SparkSession, staged: str, final: str) -> None:
     """Rename a finished folder, making the folders above its new place."""
     store, target = _hadoop(spark, final)
