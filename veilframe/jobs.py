@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veilframe.operators import audit, benchmark, boxes, masks, pixels, polygons, quality, records, reports, requests
+from veilframe.operators import audit, benchmark, boxes, masks, pixels, polygons, quality, records, reports, requests, stride
 from veilframe.operators import tracks
 from veilframe.operators.inference import (InkBoxModel, InkPolygonModel, detect_boxes,
                                            detect_polygons)
@@ -196,6 +196,13 @@ def expansion_leak_tradeoff(spark: SparkSession, root: str) -> DataFrame:
                                          _t(spark, root, "box_detections"))
 
 
+def detection_stride_tradeoff(spark: SparkSession, root: str) -> DataFrame:
+    """Model calls saved, and sensitive text left visible, if only every n-th frame is searched for text."""
+    return stride.detection_stride_tradeoff(_t(spark, root, "annotated_regions"),
+                                            _t(spark, root, "frame_images"),
+                                            _t(spark, root, "box_detections"))
+
+
 # --- end-to-end runs ----------------------------------------------------------------
 
 def redact_videos(spark: SparkSession, root: str) -> DataFrame:
