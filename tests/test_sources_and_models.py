@@ -138,3 +138,38 @@ class ResultOnlyPolygonModel:
 def test_polygon_results_with_res_only(spark):
     found = detect_polygons(_ink_frames(spark), ResultOnlyPolygonModel).collect()
     assert sorted((r.payload_id, r.x_max, r.y_max) for r in found) == [(1, 3.0, 2.0), (2, 3.0, 2.0)]
+
+
+class BatchBoxModel:
+    """A test model whose boxes tell how many images its call had."""
+
+    def predict(self, images, threshold=0.5):
+        return [{"xyxy": [[0.0, 0.0, float(len(images)), float(image.shape[0])]], "confidence": [0.9], "class_id": [0]} for image in images]
+
+
+class BatchPolygonModel(BatchBoxModel):
+    def __init__(self, **_):
+        pass
+
+    def predict(self, images, batch_size=1):
+        return [{"dt_polys": [[[0, 0], [len(images), 0], [batch_size, image.shape[0]]]], "dt_scores": [0.5]} for image in images]
+
+
+class ForgetfulBoxModel(BatchBoxModel):
+    def predict(self, images, threshold=0.5):
+        return super().predict(images[1:])
+
+
+def test_models_take_several_frames_a_call(spark):
+    frames = spark.range(700, numPartitions=1).selectExpr(
+        "id AS frame_id", "'clip.mp4' AS image_path", "id AS frame_index", "1 AS width", "CAST(1 + id % 3 AS int) AS height", "'L' AS mode",
+        "CAST(repeat('x', CAST(1 + id % 3 AS int)) AS binary) AS pixels")
+    found = detect_boxes(frames, BatchBoxModel, frames_per_call=16).collect()
+    assert sorted((r.result_id, r.y_max) for r in found) == [(i, 1 + i % 3) for i in range(700)]
+    assert max(r.x_max for r in found) == 16 and sum(r.x_max == 16 for r in found) > 600
+    polygons = detect_polygons(frames, BatchPolygonModel, batch_size=16).collect()
+    assert sorted((r.payload_id, r.result_index, r.y_max) for r in polygons) == [(i, 0, 1 + i % 3) for i in range(700)]
+    with pytest.raises(Exception, match="results for 16 images"):
+        detect_boxes(frames, ForgetfulBoxModel, frames_per_call=16).collect()
+    with pytest.raises(ValueError, match="at least 1"):
+        detect_boxes(frames, BatchBoxModel, frames_per_call=0)

@@ -1,8 +1,8 @@
 """Running detection models over frame tables.
 
 A model is supplied as a picklable factory (a class or function) and is built once per
-task on the executor, never on the driver.  Frames are fed to it one at a time in the
-layout they are stored in (video frames are BGR), inside ``mapInArrow`` over short Arrow
+task on the executor, never on the driver.  Frames are fed to it one at a time, or several
+a call if asked for, in the layout they are stored in (video frames are BGR), inside ``mapInArrow`` over short Arrow
 batches, and its raw output is emitted as rows.  Everything after the call (validation,
 class filter, geometry) is the same set of built-in expressions that ingests stored
 results, so a live model and a stored result produce identical region rows.
@@ -21,6 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.resource import ResourceProfile
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,41 +68,69 @@ def _plain(v):
     return v
 
 
-def _rows(batches: Iterator[pa.RecordBatch]):
-    for batch in batches:
-        cols = batch.to_pydict()
-        for i in range(batch.num_rows):
-            yield {k: cols[k][i] for k in cols}
+# Rows of results that a task gathers before it hands them on.
+OUTPUT_ROWS = 256
+
+
+def _run_model(frames: DataFrame, schema: T.StructType, build: Callable, results: Callable, frames_per_call: int = 1,
+               profile: ResourceProfile | None = None) -> DataFrame:
+    """Rows of ``results(model, frames, images)``, called for up to ``frames_per_call`` frames at a time.
+
+    A task holds one Arrow batch of frames and :data:`OUTPUT_ROWS` rows of output, however
+    many frames it gets.  ``profile`` asks for the executors that the model needs, such as
+    ones with a GPU.
+    """
+    if frames_per_call < 1:
+        raise ValueError("frames_per_call must be at least 1")
+    names = [name for name in FRAME_COLUMNS if name != "pixels"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, found = build(), []
+        for batch in batches:
+            about = batch.select(names).to_pylist()
+            for start in range(0, batch.num_rows, frames_per_call):
+                group = about[start:start + frames_per_call]
+                images = [frame_array(batch.column("pixels")[start + i].as_buffer(), f["width"], f["height"], f["mode"]) for i, f in enumerate(group)]
+                found.extend(results(model, group, images))
+                while len(found) >= OUTPUT_ROWS:
+                    yield pa.RecordBatch.from_pylist(found[:OUTPUT_ROWS], _arrow(schema))
+                    found = found[OUTPUT_ROWS:]
+        yield pa.RecordBatch.from_pylist(found, _arrow(schema))
+
+    return frames.select(*FRAME_COLUMNS).mapInArrow(run, schema, profile=profile)
+
+
+def _per_image(results, images: list) -> list:
+    """The results of a call with several images, of which each needs its own."""
+    results = list(results)
+    if len(results) != len(images):
+        raise ValueError(f"the model gave {len(results)} results for {len(images)} images")
+    return results
 
 
 def raw_box_results(frames: DataFrame, factory: Callable, model_size: str = "medium",
-                    threshold: float = 0.5, model_kwargs: dict | None = None) -> DataFrame:
-    """One raw result row per frame: the model's parallel arrays, keyed by frame_id."""
+                    threshold: float = 0.5, model_kwargs: dict | None = None, frames_per_call: int = 1,
+                    profile: ResourceProfile | None = None) -> DataFrame:
+    """One raw result row per frame: the model's parallel arrays, keyed by frame_id.
+
+    With ``frames_per_call`` above 1 the model gets a list of images and returns a list with
+    a result for each.
+    """
     kwargs = dict(model_kwargs or {})
 
-    def run(batches):
-        model = factory(**kwargs)
-        out = {f.name: [] for f in RAW_BOX_SCHEMA.fields}
-        for row in _rows(batches):
-            image = frame_array(row["pixels"], row["width"], row["height"], row["mode"])
-            result = model.predict(image, threshold=threshold)
-            for k, v in (("result_id", row["frame_id"]), ("image_path", row["image_path"]),
-                         ("frame_index", row["frame_index"]), ("model_size", model_size),
-                         ("xyxy", _plain(_field(result, "xyxy"))),
-                         ("confidence", _plain(_field(result, "confidence"))),
-                         ("class_id", _plain(_field(result, "class_id")))):
-                out[k].append(v)
-            if len(out["result_id"]) >= 256:
-                yield pa.RecordBatch.from_pydict(out, schema=_arrow(RAW_BOX_SCHEMA))
-                out = {k: [] for k in out}
-        yield pa.RecordBatch.from_pydict(out, schema=_arrow(RAW_BOX_SCHEMA))
-
-    return frames.select(*FRAME_COLUMNS).mapInArrow(run, RAW_BOX_SCHEMA)
+    def results(model, group, images):
+        found = ([model.predict(images[0], threshold=threshold)] if frames_per_call == 1
+                 else _per_image(model.predict(images, threshold=threshold), images))
+        return [dict(result_id=f["frame_id"], image_path=f["image_path"], frame_index=f["frame_index"], model_size=model_size,
+                     **{name: _plain(_field(r, name)) for name in ("xyxy", "confidence", "class_id")}) for f, r in zip(group, found)]
+
+    return _run_model(frames, RAW_BOX_SCHEMA, lambda: factory(**kwargs), results, frames_per_call, profile)
 
 
 def detect_boxes(frames: DataFrame, factory: Callable, model_size: str = "medium",
                  threshold: float = 0.5, text_class_id: int | None = 0,
-                 model_kwargs: dict | None = None) -> DataFrame:
+                 model_kwargs: dict | None = None, frames_per_call: int = 1,
+                 profile: ResourceProfile | None = None) -> DataFrame:
     """Run a box model on every frame and normalise its output into text regions.
 
     ``result_id`` of each region is the frame's ``frame_id``.  Output that fails the
@@ -109,7 +138,7 @@ def detect_boxes(frames: DataFrame, factory: Callable, model_size: str = "medium
     without text; use :func:`raw_box_results` with
     :func:`veilframe.operators.boxes.check_box_results` to handle it row by row.
     """
-    raw = raw_box_results(frames, factory, model_size, threshold, model_kwargs)
+    raw = raw_box_results(frames, factory, model_size, threshold, model_kwargs, frames_per_call, profile)
     return box_regions(all_valid(check_box_results(raw, text_class_id), "result_id"), text_class_id)
 
 
@@ -120,37 +149,35 @@ def all_valid(checked: DataFrame, frame: str) -> DataFrame:
 
 
 def raw_polygon_payloads(frames: DataFrame, factory: Callable, model_name: str = DEFAULT_POLYGON_MODEL,
-                         batch_size: int = 1, **options) -> DataFrame:
+                         batch_size: int = 1, profile: ResourceProfile | None = None, **options) -> DataFrame:
     """One payload row per model result: its JSON text, keyed by (frame_id, result_index).
 
-    Only options that are not ``None`` are passed to the model factory.
+    With ``batch_size`` above 1 the model gets a list of up to that many images and returns
+    one result for each.  Only options that are not ``None`` are passed to the model factory.
     """
     kwargs = {k: v for k, v in options.items() if v is not None}
 
-    def run(batches):
-        model = factory(model_name=model_name, **kwargs)
-        out = {f.name: [] for f in RAW_PAYLOAD_SCHEMA.fields}
-        for row in _rows(batches):
-            image = frame_array(row["pixels"], row["width"], row["height"], row["mode"])
-            for k, result in enumerate(model.predict(image, batch_size=batch_size)):
+    def results(model, group, images):
+        found = ([model.predict(images[0], batch_size=1)] if batch_size == 1
+                 else [[r] for r in _per_image(model.predict(images, batch_size=batch_size), images)])
+        rows = []
+        for f, own in zip(group, found):
+            for k, result in enumerate(own):
                 body = result if isinstance(result, dict) else _field(result, "json") or {"res": _field(result, "res")}
-                for key, v in (("payload_id", row["frame_id"]), ("image_path", row["image_path"]),
-                               ("frame_index", row["frame_index"]), ("result_index", k),
-                               ("model_name", model_name),
-                               ("payload", json.dumps(_plain(body), default=_plain))):
-                    out[key].append(v)
-        yield pa.RecordBatch.from_pydict(out, schema=_arrow(RAW_PAYLOAD_SCHEMA))
+                rows.append(dict(payload_id=f["frame_id"], image_path=f["image_path"], frame_index=f["frame_index"], result_index=k,
+                                 model_name=model_name, payload=json.dumps(_plain(body), default=_plain)))
+        return rows
 
-    return frames.select(*FRAME_COLUMNS).mapInArrow(run, RAW_PAYLOAD_SCHEMA)
+    return _run_model(frames, RAW_PAYLOAD_SCHEMA, lambda: factory(model_name=model_name, **kwargs), results, batch_size, profile)
 
 
 def detect_polygons(frames: DataFrame, factory: Callable, model_name: str = DEFAULT_POLYGON_MODEL,
-                    batch_size: int = 1, **options) -> DataFrame:
+                    batch_size: int = 1, profile: ResourceProfile | None = None, **options) -> DataFrame:
     """Run a polygon model on every frame and normalise its output into text regions.
 
     Invalid output ends the job, as in :func:`detect_boxes`.
     """
-    raw = raw_polygon_payloads(frames, factory, model_name, batch_size, **options)
+    raw = raw_polygon_payloads(frames, factory, model_name, batch_size, profile, **options)
     return polygon_regions(all_valid(parse_payloads(raw), "payload_id"))
 
 
@@ -172,22 +199,15 @@ def detect_regions(frames: DataFrame, factory: Callable, **model_kwargs) -> Data
     ``source`` and ``detector`` (attributes or keys).  It is called once per frame, in
     the frame's stored layout.  ``region_index`` keeps the detector's order.
     """
-    def run(batches):
-        model = factory(**model_kwargs)
-        out = {f.name: [] for f in REGION_SCHEMA.fields}
-        for row in _rows(batches):
-            image = frame_array(row["pixels"], row["width"], row["height"], row["mode"])
-            found = model.predict(image, image_path=row["image_path"], frame_index=row["frame_index"])
-            for k, region in enumerate(found or []):
-                poly = [{"x": float(p[0]), "y": float(p[1])} for p in (_plain(_field(region, "polygon")) or [])]
-                for key, v in (("frame_id", row["frame_id"]), ("image_path", row["image_path"]),
-                               ("frame_index", row["frame_index"]), ("region_index", k), ("polygon", poly),
-                               ("confidence", _plain(_field(region, "confidence"))),
-                               ("source", _field(region, "source")), ("detector", _field(region, "detector"))):
-                    out[key].append(v)
-        yield pa.RecordBatch.from_pydict(out, schema=_arrow(REGION_SCHEMA))
-
-    found = frames.select(*FRAME_COLUMNS).mapInArrow(run, REGION_SCHEMA)
+    def results(model, group, images):
+        (f,), (image,) = group, images
+        found = model.predict(image, image_path=f["image_path"], frame_index=f["frame_index"])
+        return [dict(frame_id=f["frame_id"], image_path=f["image_path"], frame_index=f["frame_index"], region_index=k,
+                     polygon=[{"x": float(p[0]), "y": float(p[1])} for p in (_plain(_field(region, "polygon")) or [])],
+                     confidence=_plain(_field(region, "confidence")), source=_field(region, "source"), detector=_field(region, "detector"))
+                for k, region in enumerate(found or [])]
+
+    found = _run_model(frames, REGION_SCHEMA, lambda: factory(**model_kwargs), results)
     bounds = polygon_bounds("polygon")
     return found.select("*", *(bounds[c].alias(c) for c in ("x_min", "y_min", "x_max", "y_max")))
 
