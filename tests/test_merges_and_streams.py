@@ -33,6 +33,23 @@ def test_merging_a_day_twice_changes_nothing(spark, scratch):
     assert _rows(table.read("regions")) == once
 
 
+def test_merges_write_only_their_batch(spark, scratch):
+    table = SnapshotTable(spark, f"{scratch}/table")
+
+    def batch(keys: int, version: int, value: str, kept: str = "true"):
+        return spark.range(keys).selectExpr("id as key", f"{version} as version", f"filter(array(named_struct('id', id, 'value', '{value}')), r -> {kept}) as rows")
+
+    table.upsert("values", batch(1000, 1, "old"))
+    before = table.parts("values")
+    table.upsert("values", batch(2, 2, "new", "id > 0"))  # key 0 is left without rows
+    table.upsert("values", batch(3, 0, "late"))
+    parts = table.parts("values")
+    assert parts[:1] == before and [spark.read.parquet(f"{table.base}/{part}").count() for part in parts] == [1000, 2, 3]
+    assert {r.id: r.value for r in table.read("values").collect()} == {1: "new"} | {i: "old" for i in range(2, 1000)}
+    table.upsert("values", batch(5000, 3, "last"))
+    assert len(table.parts("values")) == 1 and table.read("values").where("value = 'last'").count() == 5000
+
+
 def test_video_counts_rerun_is_harmless(spark, scratch):
     root = tables("sf0.01")
     frames, boxes = read_table(spark, root, "frame_images"), read_table(spark, root, "box_detections")

@@ -1,7 +1,7 @@
 """Tables kept current by merging daily batches.
 
 Each merge touches only the keys present in the batch, is idempotent (merging a batch
-twice changes nothing) and commits a new snapshot atomically.  After all batches, each
+twice changes nothing) and is committed atomically.  After all batches, each
 table equals the same result computed at once over the whole input.
 """
 
@@ -11,14 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilframe.functions.times import utc_day
-from veilframe.operators.boxes import (VALID, box_regions, check_box_results,
-                                       distinct_box_results)
+from veilframe.operators.boxes import VALID, box_region_list, check_box_results, distinct_box_results
 from veilframe.operators.frames import region_counts_per_frame
 from veilframe.operators.reports import latest_video_registry
 from veilframe.sinks.snapshots import SnapshotTable
 
-KEY = ["image_path", "fk_index", "fk_still", "model_size"]
-
 
 def batch_days(df: DataFrame, ts: str) -> list:
     """The UTC days present in ``ts``, in order (a short driver-side list of dates)."""
@@ -50,11 +47,6 @@ def latest_video_registry_merged(spark: SparkSession, video_sources: DataFrame,
 
 # --- per-frame regions --------------------------------------------------------------
 
-def _keyed(df: DataFrame) -> DataFrame:
-    return (df.withColumn("fk_index", F.coalesce(F.col("frame_index"), F.lit(0).cast("long")))
-            .withColumn("fk_still", F.col("frame_index").isNull()))
-
-
 MERGE_COLUMNS = ["result_id", "image_path", "frame_index", "model_size", "xyxy",
                  "confidence", "class_id", "received_at"]
 
@@ -73,36 +65,21 @@ def merge_frame_regions(table: SnapshotTable, batch: DataFrame, checked: bool =
     """
     if not checked:
         batch = check_box_results(distinct_box_results(batch, columns=MERGE_COLUMNS))
-    valid = _keyed(batch.where(F.col("check") == VALID).select(*MERGE_COLUMNS, "check"))
-    rank = F.struct("received_at", "result_id")
-    incoming = valid.groupBy(*KEY).agg(F.max_by(F.struct("result_id", "received_at"), rank).alias("w")) \
-        .select(*KEY, F.col("w.result_id").alias("result_id"), F.col("w.received_at").alias("received_at"))
-    current = table.read("current")
-    if current is None:
-        winners = incoming
-    else:
-        both = current.unionByName(incoming)
-        winners = both.groupBy(*KEY).agg(F.max_by(F.struct("result_id", "received_at"),
-                                                  F.struct("received_at", "result_id")).alias("w")) \
-            .select(*KEY, F.col("w.result_id").alias("result_id"), F.col("w.received_at").alias("received_at"))
-    changed = winners.join(current, KEY + ["result_id"], "left_anti") if current is not None else winners
-    new_regions = box_regions(valid.join(changed.select("result_id"), "result_id", "left_semi")
-                              .drop("fk_index", "fk_still"))
-    old_regions = table.read("regions")
-    if old_regions is not None:
-        kept = _keyed(old_regions).join(changed.select(*KEY), KEY, "left_anti").drop("fk_index", "fk_still")
-        regions = kept.unionByName(new_regions)
-    else:
-        regions = new_regions
-    table.commit({"current": winners, "regions": regions})
+    # frames without an index are stills: null is equal to null in the key
+    latest = (batch.where(F.col("check") == VALID)
+              .groupBy(F.struct("image_path", "frame_index", "model_size").alias("key"))
+              .agg(F.max_by(F.struct(*MERGE_COLUMNS), F.struct("received_at", "result_id")).alias("latest")))
+    table.upsert("regions", latest.select("key", "latest.*").select(
+        "key", F.struct("received_at", "result_id").alias("version"), box_region_list().alias("rows")))
 
 
 def upsert_frame_regions(spark: SparkSession, box_detections: DataFrame, base: str) -> DataFrame:
     """Region table after merging the results of each UTC arrival day in order."""
     table = SnapshotTable(spark, base)
     # copies are equal rows, so they arrive on the same day: deduplicating and checking
-    # once, then slicing by day, gives each day's batch with one shuffle in all
-    checked = checked_results(box_detections).checkpoint(eager=True)
+    # once, in a folder per day, lets each merge read only its own batch
+    checked_results(box_detections).write.partitionBy("arrival_day").parquet(f"{table.base}/checked")
+    checked = spark.read.parquet(f"{table.base}/checked")
     for day in batch_days(box_detections, "received_at"):
         merge_frame_regions(table, checked.where(F.col("arrival_day") == F.lit(day)), checked=True)
     return table.read("regions")
