@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
 import re
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from veilframe.llm import set_links
 from veilframe.llm.set_links import SizeBands, linked_sets, part_keys, shingle_sets
 
 
@@ -39,6 +41,28 @@ def test_stored_documents(spark, small_docs):
     assert found(spark, rows) == expected(rows)
 
 
+def test_lists_of_parts_are_not_shuffled(spark, monkeypatch):
+    """Even where the list of copies is too large for a broadcast."""
+    plans, stored = {}, set_links.stored
+
+    def noted(table, purpose):
+        plans[purpose] = table._jdf.queryExecution().executedPlan().toString().splitlines()
+        return stored(table, purpose)
+
+    monkeypatch.setattr(set_links, "stored", noted)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        texts = [" ".join(f"w{i}" for i in range(n)) for n in range(30, 40)] * 2
+        found(spark, list(enumerate(texts)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    depth = lambda line: re.search(r"[A-Za-z*]", line).start()
+    at = next(i for i, line in enumerate(plans["members"]) if "Generate explode(parts" in line)
+    below = list(itertools.takewhile(lambda line: depth(line) > depth(plans["members"][at]), plans["members"][at + 1:]))
+    assert below and not any("Exchange" in line for line in below)
+
+
 def test_short_odd_and_no_texts(spark):
     texts = [None, "", " \n", "a", "A", "a b", "a b c d", "a b c d e", "a b c d e f", "a b c d e f g", "g f e d c b a"]
     texts += [" ".join(f"w{i}" for i in range(n)) for n in range(6, 40)] * 2

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from veilframe.llm.components import connected_components
@@ -168,13 +168,12 @@ def linked_sets(docs: DataFrame, percent: int = SIMILAR_PERCENT, length: int = S
     filled = sketched.where("n_shingles > 0 and doc is not null")
     # Equal sets are one node, named by the smallest key.
     nodes = stored(filled.groupBy("set_a", "set_b").agg(F.min("doc").alias("node")), "equal-sets")
-    # Only ids and sums are joined to find the other copies, so long lists of parts stay where they are.
-    sets = ["doc", "set_a", "set_b"]
-    copies = stored(filled.select(*sets).join(nodes, ["set_a", "set_b"]).where("doc > node").select(*sets).distinct(), "copies")
-    places = filled.join(copies, sets, "left_anti").select("doc", F.explode("parts").alias("part"))
-    crowded = stored(places.groupBy("part").agg(F.min("doc").alias("hub"), F.max("doc").alias("last")).where("hub < last").select("part", "hub"), "shared-parts")
-    # All members of a part are compared with its smallest one, the hub, not with each other.
-    members = stored(places.join(crowded, "part").where("doc <> hub").select("part", F.col("doc").alias("a"), F.col("hub").alias("b")), "members")
+    copies = filled.select("doc", "set_a", "set_b").join(nodes, ["set_a", "set_b"]).where("doc > node").select("doc").distinct()
+    # All members of a part are compared with its smallest one, the hub, not with each other.  Parts
+    # are dealt once, and copies, which have the parts of their node, are left out among those that share one.
+    smaller = Window.partitionBy("part").orderBy("doc").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = filled.select("doc", F.explode("parts").alias("part")).withColumn("hub", F.min("doc").over(smaller)).where("doc <> hub")
+    members = stored(placed.join(copies, "doc", "left_anti").select("part", F.col("doc").alias("a"), F.col("hub").alias("b")), "members")
     pairs = stored(members.groupBy("a", "b").agg(F.count("*").alias("n")), "set-pairs")
     needed = stored(pairs.select(F.col("a").alias("_doc")).union(pairs.select("b")).distinct(), "compared-ids")
     candidates = stored(texts.join(needed, "_doc", "left_semi").dropDuplicates(["_doc"]), "compared-texts")
@@ -216,9 +215,10 @@ def _across(members: DataFrame, percent: int, length: int) -> DataFrame:
     """
     changes = stored(members.mapInArrow(_changes(percent, length), "hub long, doc long, group long, change long, excess long, slack long"), "changes")
     # Changes count only where texts of two groups have them, one of them not linked to the hub.
-    common = changes.groupBy("hub", "change").agg(F.count("*").alias("n"), F.min("group").alias("x"), F.max("group").alias("y"), F.max(F.expr("excess > slack")).alias("far")).where("x <> y and far")
-    kept = changes.join(common.select("hub", "change", "n"), ["hub", "change"])
-    ordered = kept.groupBy("hub", "doc", "group", "excess", "slack").agg(F.array_sort(F.collect_list(F.struct("n", "change"))).alias("c"))
+    same = Window.partitionBy("hub", "change")
+    over = {"n": F.count("*"), "x": F.min("group"), "y": F.max("group"), "far": F.max(F.expr("excess > slack"))}
+    kept = changes.withColumns({name: value.over(same) for name, value in over.items()}).where("x <> y and far")
+    ordered = stored(kept.groupBy("hub", "doc", "group", "excess", "slack").agg(F.array_sort(F.collect_list(F.struct("n", "change"))).alias("c")), "common-changes")
     share = lambda one, other: F.greatest(F.lit(1), F.ceil((one + other) / (2 * (100 + percent))))
     ranked = ordered.select("hub", "doc", "group", "excess", "slack", F.size("c").alias("size"), F.posexplode("c").alias("at", "c"))
     ranked = ranked.select("hub", F.col("c.change").alias("change"), F.struct("doc", "group", "excess", "slack", (F.col("size") - F.col("at")).alias("left")).alias("x"))
