@@ -96,3 +96,14 @@ def test_stream_restart_neither_loses_nor_repeats(spark, scratch, scale):
     counts = box_stream.read_minute_counts(spark, counts_out)
     names, rows = duckdb_rows(tables(scale), box_stream.STREAM_REGION_COUNTS_BY_MINUTE_SQL)
     assert_same_rows(counts.collect(), counts.columns, names, rows)
+
+
+def test_only_late_results_are_remembered(spark, tmp_path):
+    results = spark.range(200).selectExpr(
+        "id % 100 as result_id", "'a' as image_path", "id as frame_index", "'medium' as model_size", "0.5 as threshold", "array(array(0d, 0d, 1d, 1d)) as xyxy",
+        "array(0.9d) as confidence", "array(0) as class_id", "timestamp'2026-03-02 00:00:00' as emitted_at",
+        "timestamp'2026-03-02 00:00:00' + make_interval(0, 0, 0, 0, 0, if(id % 100 < 3, 11, 10), 0) as received_at")
+    results.repartition(2).write.parquet(f"{tmp_path}/landing")
+    box_stream.stream_late_results(spark, f"{tmp_path}/landing", f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    assert sorted(r.result_id for r in box_stream.read_late_alerts(spark, f"{tmp_path}/out").collect()) == [0, 1, 2]
+    assert spark.read.format("statestore").load(f"{tmp_path}/checkpoint").count() == 3
