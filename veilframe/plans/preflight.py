@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veilframe.plans.video_files import RUN_BATCHES, list_runs
-from veilframe.session import scratch_path
+from veilframe.session import scratch_path, task_count
 from veilframe.sinks.storage import open_store
 from veilframe.sources.video import positive_or_zero, resolved_fps
 from veilframe.sources.video_file import count_readable
@@ -41,7 +41,7 @@ def preflight_video_files(videos: DataFrame) -> DataFrame:
     or can't be opened.  Files are read a run of frames per task, and no picture leaves it.
     """
     spark, out = videos.sparkSession, scratch_path(videos.sparkSession, "preflight")
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = task_count(spark)
     list_runs(videos).repartition(tasks, "video_id", "run").mapInArrow(_read_runs, _RUN).write.parquet(out)
     runs = spark.read.parquet(out)
     broken = runs.where("broken").groupBy("video_id").agg(F.min("run").alias("last"))
